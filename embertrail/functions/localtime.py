@@ -71,7 +71,7 @@ def instant_in_zone(instant: Column, zone: Column) -> Column:
 
 def utc_wall_clock(instant: Column) -> Column:
     """UTC wall clock (timestamp_ntz) of a zoned instant, exact and session-independent."""
-    return F.timestampadd("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def truncate_to_second(instant: Column) -> Column:
