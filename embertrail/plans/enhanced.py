@@ -16,7 +16,8 @@ from embertrail.functions.localtime import DEMO_ZONES, day_name as dow_column, h
 from embertrail.functions.localtime import instant_in_zone, time_of_day_lookup, to_local_time as local_column
 from embertrail.operators import merge, reports
 from embertrail.operators.enrich import enrich
-from embertrail.plans.raw_logs import PROBE_LOGIN, current_view
+from embertrail.plans.locations import ENRICH_LOGS_SQL
+from embertrail.plans.raw_logs import PROBE_LOGIN, VIEW_LOGS_CURRENT_SQL, current_view
 from embertrail.sources.tables import (
     ENHANCED_COLUMNS,
     ENHANCED_TABLE,
@@ -225,3 +226,128 @@ def dedupe_enhanced_keys(spark: SparkSession, tables_dir: str, work_dir: str | N
     work, target = _working_copy(spark, tables_dir, "dedupe_enhanced_keys", work_dir)
     deduped = merge.dedupe_by_key(spark.read.parquet(target))
     return replace_table(spark, deduped, target, f"{work}/_staging_{ENHANCED_TABLE}")
+
+
+# --- DuckDB reference SQL over the same tables (views named as the tables) ---
+
+_ENHANCED_LIST = ", ".join(ENHANCED_COLUMNS)
+
+# The enriched table in full.
+TABLE_SCAN_SQL = f"SELECT {_ENHANCED_LIST} FROM logs_enhanced"
+
+# A snapshot holds the same rows.
+TABLE_SNAPSHOT_SQL = TABLE_SCAN_SQL
+
+# Row count of each log table.
+COUNT_ROWS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in LOG_TABLES)
+
+# Local time of each distinct (UTC time, zone) pair.
+TO_LOCAL_TIME_SQL = """
+SELECT game_event_utc, gamer_ltz_name, timezone(gamer_ltz_name, timezone('UTC', game_event_utc)) AS local_time
+FROM (SELECT DISTINCT game_event_utc, gamer_ltz_name FROM logs_enhanced)
+"""
+
+# Weekday of each distinct local time.
+DAY_NAME_SQL = """
+SELECT game_event_ltz, strftime(game_event_ltz, '%a') AS dow
+FROM (SELECT DISTINCT game_event_ltz FROM logs_enhanced WHERE game_event_ltz IS NOT NULL)
+"""
+
+# Hour of each distinct local time.
+HOUR_OF_DAY_SQL = """
+SELECT game_event_ltz, CAST(hour(game_event_ltz) AS INTEGER) AS hour
+FROM (SELECT DISTINCT game_event_ltz FROM logs_enhanced WHERE game_event_ltz IS NOT NULL)
+"""
+
+# File modification instants as wall clock in the four demonstration zones.
+RENDER_IN_ZONES_SQL = """
+SELECT file_name, zone, timezone(zone, last_modified) AS local_time
+FROM log_files, (VALUES ('UTC'), ('Africa/Nairobi'), ('Pacific/Funafuti'), ('Asia/Shanghai')) z(zone)
+"""
+
+# Events and distinct gamers per weekday and label.
+EVENTS_BY_TIME_OF_DAY_SQL = """
+SELECT dow_name, tod_name, count(*) AS events, count(DISTINCT gamer_name) AS gamers
+FROM logs_enhanced GROUP BY dow_name, tod_name
+"""
+
+# Events and distinct gamers per place.
+EVENTS_BY_LOCATION_SQL = """
+SELECT country, region, city, count(*) AS events, count(DISTINCT gamer_name) AS gamers
+FROM logs_enhanced GROUP BY country, region, city
+"""
+
+# Distinct gamers and events per zone and local day.
+DAILY_ACTIVE_GAMERS_BY_ZONE_SQL = """
+SELECT gamer_ltz_name, local_date, count(DISTINCT gamer_name) AS gamers, count(*) AS events
+FROM (SELECT gamer_ltz_name, gamer_name,
+             CAST(coalesce(game_event_ltz, timezone(gamer_ltz_name, timezone('UTC', game_event_utc))) AS DATE) AS local_date
+      FROM logs_enhanced)
+GROUP BY gamer_ltz_name, local_date
+"""
+
+# Per-gamer activity summary.
+GAMER_ACTIVITY_SUMMARY_SQL = """
+WITH per_label AS (
+  SELECT gamer_name, tod_name, count(*) AS c FROM logs_enhanced WHERE gamer_name IS NOT NULL GROUP BY ALL
+), top AS (
+  SELECT gamer_name, arg_min(tod_name, (-c, tod_name)) AS top_tod FROM per_label GROUP BY gamer_name
+)
+SELECT e.gamer_name, count(*) AS events, min(game_event_utc) AS first_utc, max(game_event_utc) AS last_utc,
+       count(DISTINCT gamer_ltz_name) AS zones, any_value(top.top_tod) AS top_tod
+FROM logs_enhanced e JOIN top USING (gamer_name)
+GROUP BY e.gamer_name
+"""
+
+# Gamers seen in two or more zones.
+GAMERS_IN_MANY_ZONES_SQL = """
+SELECT gamer_name, count(*) AS zone_count, list_sort(list(gamer_ltz_name)) AS zones
+FROM (SELECT DISTINCT gamer_name, gamer_ltz_name FROM logs_enhanced
+      WHERE gamer_name IS NOT NULL AND gamer_ltz_name IS NOT NULL)
+GROUP BY gamer_name HAVING count(*) >= 2
+"""
+
+# Keys of the current feed held by two or more rows.
+DUPLICATE_EVENT_KEYS_SQL = f"""
+SELECT user_login, datetime_iso8601, user_event, count(*) AS rows, count(DISTINCT ip_address) AS addresses
+FROM ({VIEW_LOGS_CURRENT_SQL})
+WHERE user_login IS NOT NULL AND datetime_iso8601 IS NOT NULL AND user_event IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+# Enriched rows whose key no current-feed row holds.
+ORPHAN_ENHANCED_ROWS_SQL = f"""
+SELECT {_ENHANCED_LIST} FROM logs_enhanced e
+WHERE NOT EXISTS (SELECT 1 FROM ({VIEW_LOGS_CURRENT_SQL}) v
+                  WHERE v.user_login = e.gamer_name AND v.datetime_iso8601 = e.game_event_utc
+                    AND v.user_event = e.game_event_name)
+"""
+
+# The enriched table rebuilt from the raw logs.
+BUILD_ENHANCED_LOGS_SQL = ENRICH_LOGS_SQL
+
+# Truncated and refilled from the enrichment.
+TRUNCATE_RELOAD_ENHANCED_SQL = ENRICH_LOGS_SQL
+
+# Old rows plus one more copy of the enrichment.
+APPEND_ENHANCED_RERUN_SQL = f"{TABLE_SCAN_SQL} UNION ALL SELECT * FROM ({ENRICH_LOGS_SQL})"
+
+# Old rows plus enriched rows whose key the table lacks.
+MERGE_INSERT_MISSING_SQL = f"""
+{TABLE_SCAN_SQL} UNION ALL
+SELECT * FROM ({ENRICH_LOGS_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM logs_enhanced t WHERE t.gamer_name = s.gamer_name
+                  AND t.game_event_utc = s.game_event_utc AND t.game_event_name = s.game_event_name)
+"""
+
+# Rows matching a current-feed key get the test address.
+MERGE_UPDATE_MATCHED_SQL = f"""
+SELECT CASE WHEN EXISTS (SELECT 1 FROM ({VIEW_LOGS_CURRENT_SQL}) v WHERE v.user_login = e.gamer_name
+                         AND v.datetime_iso8601 = e.game_event_utc AND v.user_event = e.game_event_name)
+            THEN '{PROBE_NEW_IP}' ELSE ip_address END AS ip_address,
+       {", ".join(c for c in ENHANCED_COLUMNS if c != "ip_address")}
+FROM logs_enhanced e
+"""
+
+# The enriched table without the probe gamer's rows.
+DELETE_WHERE_SQL = f"SELECT {_ENHANCED_LIST} FROM logs_enhanced WHERE gamer_name IS DISTINCT FROM '{PROBE_LOGIN}'"

@@ -11,7 +11,7 @@ from embertrail.functions.ip import parse_ip
 from embertrail.functions.localtime import time_of_day_lookup
 from embertrail.operators import enrich as enrichment
 from embertrail.operators import geo
-from embertrail.plans.raw_logs import current_view
+from embertrail.plans.raw_logs import VIEW_LOGS_CURRENT_SQL, current_view
 from embertrail.sources.tables import LOCATIONS_TABLE, read_table
 
 # The headset address looked up in the pipeline's location check.
@@ -86,3 +86,112 @@ def overlapping_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranges_crossing_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranges spanning more than one /16 bucket."""
     return geo.ranges_crossing_buckets(locations(spark, tables_dir))
+
+
+# --- DuckDB reference SQL over the same tables (views named as the tables) ---
+
+_OCTET_SQL = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
+
+# Dotted IPv4 text to integer, NULL unless valid.
+IP_INT_SQL = (
+    "CASE WHEN regexp_full_match({a}, '" + _OCTET_SQL + "\\." + _OCTET_SQL + "\\." + _OCTET_SQL + "\\." + _OCTET_SQL + "') "
+    "THEN CAST(split_part({a}, '.', 1) AS BIGINT) * 16777216 + CAST(split_part({a}, '.', 2) AS BIGINT) * 65536 "
+    "+ CAST(split_part({a}, '.', 3) AS BIGINT) * 256 + CAST(split_part({a}, '.', 4) AS BIGINT) END"
+)
+
+# Distinct address texts of the current feed with their integer.
+IP_TO_INT_SQL = f"""
+SELECT ip_address, {IP_INT_SQL.format(a='ip_address')} AS ip_int
+FROM (SELECT DISTINCT ip_address FROM ({VIEW_LOGS_CURRENT_SQL}) WHERE ip_address IS NOT NULL)
+"""
+
+# Distinct valid address integers with their /16 join key.
+IP_TO_JOIN_KEY_SQL = f"""
+SELECT ip_int, ip_int - ip_int % 65536 AS join_key FROM (
+  SELECT DISTINCT {IP_INT_SQL.format(a='ip_address')} AS ip_int FROM ({VIEW_LOGS_CURRENT_SQL})
+) WHERE ip_int IS NOT NULL
+"""
+
+# Distinct address texts with the parsed record.
+PARSE_IP_COLUMN_SQL = f"""
+SELECT ip_address,
+       CASE WHEN n IS NOT NULL THEN {{'host': ip_address, 'family': 4, 'ipv4': n}} END AS parsed
+FROM (SELECT ip_address, {IP_INT_SQL.format(a='ip_address')} AS n
+      FROM (SELECT DISTINCT ip_address FROM ({VIEW_LOGS_CURRENT_SQL}) WHERE ip_address IS NOT NULL))
+"""
+
+# Ranges containing 100.41.16.160 (1680412832).
+IP_POINT_LOOKUP_SQL = """
+SELECT start_ip, end_ip, start_ip_int, end_ip_int, city, region, country, timezone
+FROM ip_locations WHERE 1680412832 BETWEEN start_ip_int AND end_ip_int
+"""
+
+_LOCATED_SQL = f"""
+SELECT v.*, l.city, l.region, l.country, l.timezone
+FROM (SELECT *, {IP_INT_SQL.format(a='ip_address')} AS n FROM ({VIEW_LOGS_CURRENT_SQL})) v
+JOIN ip_locations l ON v.n BETWEEN l.start_ip_int AND l.end_ip_int
+"""
+
+# View rows paired with every containing range.
+GEO_RANGE_JOIN_SQL = f"""
+SELECT user_event, user_login, datetime_iso8601, ip_address, raw_log, city, region, country, timezone
+FROM ({_LOCATED_SQL})
+"""
+
+# Located rows with the local time in the range's zone.
+GEO_BUCKETED_RANGE_JOIN_SQL = f"""
+SELECT ip_address, user_login, user_event, datetime_iso8601, city, region, country, timezone,
+       timezone(timezone, timezone('UTC', datetime_iso8601)) AS local_time
+FROM ({_LOCATED_SQL})
+"""
+
+# Hour label of each local hour.
+TIME_OF_DAY_CASE_SQL = (
+    "CASE WHEN {h} < 3 THEN 'Late at night' WHEN {h} < 6 THEN 'Toward morning' WHEN {h} < 9 THEN 'Early morning' "
+    "WHEN {h} < 11 THEN 'Mid-morning' WHEN {h} < 13 THEN 'Late morning' WHEN {h} < 15 THEN 'Early afternoon' "
+    "WHEN {h} < 17 THEN 'Mid-afternoon' WHEN {h} < 19 THEN 'Late afternoon' WHEN {h} < 21 THEN 'Early evening' "
+    "ELSE 'Late evening' END"
+)
+
+# Located rows with a local time, with hour and label.
+TIME_OF_DAY_JOIN_SQL = f"""
+SELECT ip_address, user_login, user_event, datetime_iso8601, timezone, local_time,
+       CAST(hour(local_time) AS INTEGER) AS hour, {TIME_OF_DAY_CASE_SQL.format(h='hour(local_time)')} AS tod_name
+FROM ({GEO_BUCKETED_RANGE_JOIN_SQL}) WHERE local_time IS NOT NULL
+"""
+
+# The flagship enrichment.
+ENRICH_LOGS_SQL = f"""
+SELECT ip_address, user_login AS gamer_name, user_event AS game_event_name, datetime_iso8601 AS game_event_utc,
+       city, region, country, timezone AS gamer_ltz_name, local_time AS game_event_ltz,
+       strftime(local_time, '%a') AS dow_name, {TIME_OF_DAY_CASE_SQL.format(h='hour(local_time)')} AS tod_name
+FROM ({GEO_BUCKETED_RANGE_JOIN_SQL}) WHERE local_time IS NOT NULL
+"""
+
+# View rows enrichment drops, with the first reason.
+UNLOCATED_EVENTS_SQL = f"""
+SELECT user_login, user_event, datetime_iso8601, ip_address,
+  CASE WHEN datetime_iso8601 IS NULL THEN 'no_time'
+       WHEN ip_address IS NULL THEN 'no_address'
+       WHEN n IS NULL THEN 'bad_address'
+       WHEN NOT EXISTS (SELECT 1 FROM ip_locations l WHERE v.n BETWEEN l.start_ip_int AND l.end_ip_int) THEN 'no_range'
+       ELSE 'no_zone' END AS reason
+FROM (SELECT *, {IP_INT_SQL.format(a='ip_address')} AS n FROM ({VIEW_LOGS_CURRENT_SQL})) v
+WHERE datetime_iso8601 IS NULL OR n IS NULL OR NOT EXISTS (
+  SELECT 1 FROM ip_locations l WHERE v.n BETWEEN l.start_ip_int AND l.end_ip_int AND l.timezone IS NOT NULL)
+"""
+
+# Overlapping range pairs, each once.
+OVERLAPPING_RANGES_SQL = """
+WITH r AS (SELECT start_ip_int AS s, end_ip_int AS e, row_number() OVER (ORDER BY start_ip_int, end_ip_int, city, region, country, timezone, start_ip, end_ip, join_key) AS id FROM ip_locations)
+SELECT a.s AS a_start_ip_int, a.e AS a_end_ip_int, b.s AS b_start_ip_int, b.e AS b_end_ip_int,
+       least(a.e, b.e) - greatest(a.s, b.s) + 1 AS overlap_size
+FROM r a JOIN r b ON a.id < b.id AND a.s <= b.e AND b.s <= a.e
+"""
+
+# Ranges spanning more than one /16 bucket.
+RANGES_CROSSING_BUCKETS_SQL = """
+SELECT start_ip_int, end_ip_int, join_key, end_ip_int // 65536 - start_ip_int // 65536 + 1 AS buckets,
+       join_key = start_ip_int - start_ip_int % 65536 AS key_ok
+FROM ip_locations WHERE start_ip_int // 65536 <> end_ip_int // 65536
+"""

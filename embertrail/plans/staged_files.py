@@ -259,3 +259,34 @@ def periodic_load_then_merge(
     without_ltz = [c for c in ENHANCED_COLUMNS if c != "game_event_ltz"]
     merge_into_enhanced(spark, source, target, insert_columns=without_ltz)
     return spark.read.parquet(target)
+
+
+# --- DuckDB reference SQL over the same tables (views named as the tables) ---
+
+# Every staged file with stored size and modification time.
+STAGE_LIST_FILES_SQL = "SELECT file_name, octet_length(body) AS size, last_modified FROM log_files"
+
+# Staged files with no LOADED entry, with failed attempts.
+INGEST_BACKLOG_SQL = """
+SELECT f.file_name, f.last_modified,
+       (SELECT count(*) FROM load_history h WHERE h.file_name = f.file_name AND h.status = 'LOAD_FAILED') AS failed_attempts
+FROM log_files f
+WHERE NOT EXISTS (SELECT 1 FROM load_history h WHERE h.file_name = f.file_name AND h.status = 'LOADED')
+"""
+
+# Files rewritten after their latest loaded version.
+STALE_REWRITTEN_FILES_SQL = """
+SELECT f.file_name, h.loaded_version, f.last_modified
+FROM log_files f
+JOIN (SELECT file_name, max(file_last_modified) AS loaded_version FROM load_history
+      WHERE status = 'LOADED' GROUP BY file_name) h USING (file_name)
+WHERE f.last_modified > h.loaded_version
+"""
+
+# Files whose latest attempt failed.
+FAILED_LOAD_REPORT_SQL = """
+SELECT file_name, count(*) AS attempts, max(loaded_at) AS last_attempt,
+       arg_max(first_error, loaded_at) AS first_error
+FROM load_history GROUP BY file_name
+HAVING arg_max(status, loaded_at) = 'LOAD_FAILED'
+"""
