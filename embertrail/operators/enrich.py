@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embertrail.functions.ip import BUCKET_BITS, ip_to_int
+from embertrail.functions.ip import BUCKET_BITS
 from embertrail.functions.localtime import day_name, hour_of_day, time_of_day_lookup, to_local_time
-from embertrail.operators.geo import locate
+from embertrail.operators.geo import locate, with_coverage
 from embertrail.operators.sizing import DEFAULT_BROADCAST_MAX_ROWS
+from embertrail.operators.views import computed_once
 from embertrail.sources.tables import ENHANCED_COLUMNS
 
 _LOCAL = "__local_time"
@@ -93,7 +94,7 @@ def enrich(
         bucket_bits=bucket_bits,
         broadcast_max_rows=broadcast_max_rows,
     ).where(F.col("timezone").isNotNull())
-    local = located.withColumn(_LOCAL, to_local_time(F.col("datetime_iso8601"), F.col("timezone")))
+    local = computed_once(located, **{_LOCAL: to_local_time(F.col("datetime_iso8601"), F.col("timezone"))})
     labelled = label_time_of_day(local, _LOCAL, tod)
     return labelled.select(
         F.col("ip_address"),
@@ -115,27 +116,31 @@ def unlocated_events(view: DataFrame, locations: DataFrame, **kw) -> DataFrame:
 
     Reasons, in order: ``no_time``, ``no_address``, ``bad_address``,
     ``no_range`` (no range contains the address) and ``no_zone`` (every
-    containing range lacks a zone).  Range checks are broadcast semi and anti
-    joins, so repeated rows stay repeated and nothing is shuffled.
+    containing range lacks a zone).  One pass: each row meets the range
+    table's coverage map at most once, so repeated rows stay repeated.
     """
     rows = view.select("user_login", "user_event", "datetime_iso8601", "ip_address")
-    valid = ip_to_int(F.col("ip_address")).isNotNull()
-    early_reason = (
+    covered = with_coverage(rows, locations, **kw)
+    reason = (
         F.when(F.col("datetime_iso8601").isNull(), "no_time")
         .when(F.col("ip_address").isNull(), "no_address")
-        .when(~valid, "bad_address")
+        .when(F.col("__ip_int").isNull(), "bad_address")
+        .when(F.col("ranges") == 0, "no_range")
+        .when(F.col("zoned_ranges") == 0, "no_zone")
     )
-    early = rows.withColumn("reason", early_reason).where(F.col("reason").isNotNull())
-    candidates = rows.where(F.col("datetime_iso8601").isNotNull() & valid)
-    zoned = locations.where(F.col("timezone").isNotNull())
-    unzoned = locate(candidates, zoned, range_columns=(), how="left_anti", **kw)
-    no_zone = locate(unzoned, locations, range_columns=(), how="left_semi", **kw).withColumn(
-        "reason", F.lit("no_zone")
-    )
-    no_range = locate(unzoned, locations, range_columns=(), how="left_anti", **kw).withColumn(
-        "reason", F.lit("no_range")
-    )
-    return early.unionByName(no_range).unionByName(no_zone)
+    return covered.select(*rows.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def with_enriched_count(events: DataFrame, locations: DataFrame, **kw) -> DataFrame:
+    """Events with ``enriched_rows``: how many rows :func:`enrich` makes of each.
+
+    That is the number of zoned ranges containing a valid address when the
+    time is set, else 0 - counted from the coverage map without running the
+    enrichment itself.
+    """
+    covered = with_coverage(events, locations, **kw)
+    count = F.when(F.col("datetime_iso8601").isNotNull(), F.coalesce(F.col("zoned_ranges"), F.lit(0))).otherwise(0)
+    return covered.select(*events.columns, count.cast("bigint").alias("enriched_rows"))
 
 
 __all__ = [
@@ -146,4 +151,5 @@ __all__ = [
     "label_time_of_day",
     "time_of_day_join",
     "unlocated_events",
+    "with_enriched_count",
 ]

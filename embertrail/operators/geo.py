@@ -174,3 +174,67 @@ def overlapping_ranges(locations: DataFrame, bucket_bits: int = BUCKET_BITS) ->
             F.least("a_end_ip_int", "b_end_ip_int") - F.greatest("a_start_ip_int", "b_start_ip_int") + 1
         ).alias("overlap_size"),
     )
+
+
+def range_coverage(locations: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """Disjoint address segments with how many ranges, and zoned ranges, cover each.
+
+    Within each bucket, every range contributes +1 at its (clipped) start
+    and -1 after its (clipped) end; a running sum over the sorted breakpoints
+    gives the coverage of the segment starting at each breakpoint.  Each
+    address then lies in at most one segment, so one equi-join on the bucket
+    answers "is it in any range, in a zoned range, in how many" without
+    multiplying rows.  Work per bucket is bounded by the ranges touching it.
+    """
+    width = 1 << bucket_bits
+    spread = ranges_by_bucket(locations, ("start_ip_int", "end_ip_int", "timezone"), bucket_bits)
+    lo = F.greatest(F.col("start_ip_int"), F.col(_RANGE_BUCKET) * F.lit(width))
+    hi_next = F.least(F.col("end_ip_int"), (F.col(_RANGE_BUCKET) + 1) * F.lit(width) - 1) + 1
+    zoned = F.when(F.col("timezone").isNotNull(), 1).otherwise(0)
+    events = spread.select(
+        F.col(_RANGE_BUCKET),
+        F.explode(
+            F.array(
+                F.struct(lo.alias("at"), F.lit(1).alias("d_all"), zoned.alias("d_zoned")),
+                F.struct(hi_next.alias("at"), F.lit(-1).alias("d_all"), (-zoned).alias("d_zoned")),
+            )
+        ).alias("e"),
+    ).select(_RANGE_BUCKET, "e.*")
+    points = events.groupBy(_RANGE_BUCKET, "at").agg(F.sum("d_all").alias("d_all"), F.sum("d_zoned").alias("d_zoned"))
+    ordered = Window.partitionBy(_RANGE_BUCKET).orderBy("at")
+    running = Window.partitionBy(_RANGE_BUCKET).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    segments = points.select(
+        _RANGE_BUCKET,
+        F.col("at").alias("seg_start"),
+        (F.lead("at").over(ordered) - 1).alias("seg_end"),
+        F.sum("d_all").over(running).cast("bigint").alias("ranges"),
+        F.sum("d_zoned").over(running).cast("bigint").alias("zoned_ranges"),
+    )
+    return segments.where(F.col("ranges") > 0)
+
+
+def with_coverage(
+    rows: DataFrame,
+    locations: DataFrame,
+    ip_col: str = "ip_address",
+    bucket_bits: int = BUCKET_BITS,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Every row with ``ranges`` and ``zoned_ranges`` covering its address.
+
+    Rows with an invalid or NULL address get NULL counts; every row is kept
+    exactly once.
+    """
+    left = rows.select("*", F.explode(F.array(ip_to_int(F.col(ip_col)))).alias(_IP)).withColumn(
+        _BUCKET, bucket_index(F.col(_IP), bucket_bits)
+    )
+    right = broadcast_if_small(range_coverage(locations, bucket_bits), broadcast_max_rows)
+    cond = (left[_BUCKET] == right[_RANGE_BUCKET]) & left[_IP].between(right["seg_start"], right["seg_end"])
+    joined = left.join(right, cond, "left_outer")
+    valid = left[_IP].isNotNull()
+    return joined.select(
+        *[left[c] for c in rows.columns],
+        left[_IP],
+        F.when(valid, F.coalesce(right["ranges"], F.lit(0))).alias("ranges"),
+        F.when(valid, F.coalesce(right["zoned_ranges"], F.lit(0))).alias("zoned_ranges"),
+    )

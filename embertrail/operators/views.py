@@ -99,12 +99,9 @@ def view_logs_current(raw: DataFrame, columns: Sequence[str] | None = None) -> D
         __time_text=_field("datetime_iso8601"),
         ip_address=_field("ip_address"),
     )
-    view = fields.where(F.col("__agent").isNull()).select(
-        "user_event",
-        "user_login",
-        parse_event_time(F.col("__time_text")).alias("datetime_iso8601"),
-        "ip_address",
-        "raw_log",
+    current = fields.where(F.col("__agent").isNull())
+    view = computed_once(current, datetime_iso8601=parse_event_time(F.col("__time_text"))).select(
+        "user_event", "user_login", "datetime_iso8601", "ip_address", "raw_log"
     )
     if columns is not None:
         view = view.toDF(*columns)

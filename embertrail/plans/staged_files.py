@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from embertrail.functions.json_fields import field_text
 from embertrail.functions.localtime import time_of_day_lookup
-from embertrail.operators.enrich import enrich
+from embertrail.operators.enrich import enrich, with_enriched_count
 from embertrail.operators.views import view_logs_current
 from embertrail.plans.enhanced import merge_into_enhanced
 from embertrail.sources import loading, staging
@@ -162,30 +162,27 @@ def load_and_build_enhanced(
 
 
 def layer_count_reconcile(spark: SparkSession, tables_dir: str, per_file: int = RECORDS_PER_FILE) -> DataFrame:
-    """Compare file, raw, view and enriched counts of one load against ``per_file`` records per file."""
+    """Compare file, raw, view and enriched counts of one load against ``per_file`` records per file.
+
+    One parse of the staged files gives the raw and view layers; the
+    enriched count of each view row comes from the range table's coverage
+    map, so the enrichment need not be run to be counted.
+    """
     files = staged_files(spark, tables_dir)
     records = staging.file_records(staging.parsed_files(files.select(*staging.STAGE_COLUMNS)))
     typed = records.select(
         field_text(F.col("record"), "agent").isNull().alias("__current"),
         *[expr.alias(name) for name, expr in staging.typed_fields(F.col("record")).items()],
     )
-    enriched = enrich(typed.where("__current"), read_table(spark, tables_dir, LOCATIONS_TABLE), time_of_day_lookup(spark))
-    counts = (
-        files.select(F.lit("files").alias("layer"), F.lit(1).alias("n"))
-        .unionByName(typed.select(F.lit("raw").alias("layer"), F.lit(1).alias("n")))
-        .unionByName(typed.where("__current").select(F.lit("view").alias("layer"), F.lit(1).alias("n")))
-        .unionByName(enriched.select(F.lit("enriched").alias("layer"), F.lit(1).alias("n")))
-    )
-
-    def layer(name: str):
-        return F.coalesce(F.sum(F.when(F.col("layer") == name, F.col("n"))), F.lit(0)).cast("bigint")
-
-    totals = counts.agg(
-        layer("files").alias("file_count"),
-        layer("raw").alias("raw_rows"),
-        layer("view").alias("view_rows"),
-        layer("enriched").alias("enriched_rows"),
+    counted = with_enriched_count(typed, read_table(spark, tables_dir, LOCATIONS_TABLE))
+    layers = counted.agg(
+        F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
+        F.count(F.when(F.col("__current"), 1)).cast("bigint").alias("view_rows"),
+        F.coalesce(F.sum(F.when(F.col("__current"), F.col("enriched_rows"))), F.lit(0)).cast("bigint").alias("enriched_rows"),
+        F.lit(1).alias("__one"),
     )
+    file_count = files.agg(F.count(F.lit(1)).cast("bigint").alias("file_count"), F.lit(1).alias("__one"))
+    totals = file_count.join(layers, "__one")
     expected = F.col("file_count") * F.lit(per_file)
     return totals.select(
         "file_count",

@@ -33,4 +33,10 @@ def build_session(
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if listing not in conf:
+        # File sources list explicit paths with one task per path up to this
+        # cap; tie it to the cluster's cores instead of a fixed 10,000.
+        spark.conf.set(listing, str(max(8, 2 * spark.sparkContext.defaultParallelism)))
+    return spark

@@ -99,22 +99,18 @@ def is_gzip_name(name: Column) -> Column:
 def decoded_files(files: DataFrame) -> DataFrame:
     """Files with ``text`` (decoded UTF-8) or a ``reason`` for rejection.
 
-    Only ``.gz`` files pass through Python to be decompressed; the others
-    stay on the JVM.
+    One pass over the files: only the bodies of ``.gz`` files are handed to
+    the Python decompressor; every other body stays on the JVM.
     """
-    plain = files.where(~is_gzip_name(F.col("file_name"))).withColumn("__bytes", F.col("body"))
-    packed = files.where(is_gzip_name(F.col("file_name"))).withColumn("__bytes", gunzip(F.col("body")))
-    raw_text = F.col("__bytes").cast("string")
-    return plain.unionByName(packed).select(
+    packed = is_gzip_name(F.col("file_name"))
+    unpacked = files.withColumn("__unpacked", gunzip(F.when(packed, F.col("body"))))
+    data = F.when(packed, F.col("__unpacked")).otherwise(F.col("body"))
+    raw_text = data.cast("string")
+    reason = F.when(data.isNull(), F.lit(REASON_GZIP)).when(~F.is_valid_utf8(raw_text), F.lit(REASON_UTF8))
+    return unpacked.select(
         *files.columns,
-        F.when(F.col("__bytes").isNull(), F.lit(REASON_GZIP))
-        .when(~F.is_valid_utf8(raw_text), F.lit(REASON_UTF8))
-        .alias("__reason"),
-        raw_text.alias("__text"),
-    ).select(
-        *files.columns,
-        F.col("__reason").alias("reason"),
-        F.when(F.col("__reason").isNull(), F.col("__text")).alias("text"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), raw_text).alias("text"),
     )
 
 

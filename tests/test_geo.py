@@ -123,3 +123,41 @@ def test_enrichment_plan_is_hash_joins_without_python(spark, sf001):
     assert "BroadcastHashJoin" in plan
     for forbidden in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in plan
+
+
+def test_coverage_counts_match_direct_join(spark):
+    bounds = random_ranges(5, 250) + [(70000, 80000, None), (75000, 76000, "UTC"), (75000, 76000, None)]
+    locations = ranges_df(spark, bounds)
+    rng = random.Random(2)
+    addresses = [dotted(x) for lo, hi, _ in bounds for x in (lo, hi, hi + 1) if x < 2**32]
+    addresses += [dotted(rng.randrange(0, 2**32)) for _ in range(300)] + ["bad", None]
+    addresses = list(dict.fromkeys(addresses))
+    rows = addresses_df(spark, addresses)
+    covered = {(r.ip_address, r.ranges, r.zoned_ranges) for r in geo.with_coverage(rows, locations).collect()}
+    pairs = geo.plain_range_join(rows, locations).collect()
+    direct = Counter(r.ip_address for r in pairs)
+    zoned = Counter(r.ip_address for r in pairs if r.timezone is not None)
+    want = set()
+    for a in addresses:
+        valid = a is not None and a != "bad"
+        want.add((a, direct[a] if valid else None, zoned[a] if valid else None))
+    assert covered == want
+
+
+def test_reconcile_counts_equal_running_the_layers(spark, sf001):
+    from embertrail.plans.staged_files import layer_count_reconcile
+    from embertrail.sources import staging
+
+    got = layer_count_reconcile(spark, sf001).first()
+    files = spark.read.parquet(f"{sf001}/log_files.parquet")
+    records = staging.file_records(staging.parsed_files(files))
+    raw = records.select(F.to_json("record").alias("raw_log"))
+    from embertrail.operators.views import view_logs_current
+
+    view = view_logs_current(raw)
+    enriched = enrich(view, spark.read.parquet(f"{sf001}/ip_locations.parquet"))
+    assert (got.file_count, got.raw_rows, got.view_rows, got.enriched_rows) == (
+        files.count(), raw.count(), view.count(), enriched.count()
+    )
+    assert got.expected_rows == 10 * got.file_count
+    assert got.raw_ok is (got.raw_rows == got.expected_rows)
