@@ -99,6 +99,23 @@ def render_in_zones(spark: SparkSession, tables_dir: str, zones: Sequence[str] =
     return exploded.select("file_name", "zone", instant_in_zone(F.col("last_modified"), F.col("zone")).alias("local_time"))
 
 
+def listagg_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per time-of-day label, the distinct local hours it was given to, listed in descending order.
+
+    Reads the enriched rows whose local time is set; a consistent table shows
+    each label with exactly its hours from the lookup (``Late at night`` -> ``2,1,0``).
+    """
+    hours = (
+        enhanced(spark, tables_dir)
+        .where(F.col("game_event_ltz").isNotNull())
+        .select("tod_name", hour_column(F.col("game_event_ltz")).alias("hour"))
+        .distinct()
+    )
+    return hours.groupBy("tod_name").agg(
+        F.expr("listagg(CAST(hour AS STRING), ',') WITHIN GROUP (ORDER BY hour DESC)").alias("hours")
+    )
+
+
 def events_by_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.events_by_time_of_day(enhanced(spark, tables_dir))
 
@@ -265,6 +282,13 @@ SELECT file_name, zone, timezone(zone, last_modified) AS local_time
 FROM log_files, (VALUES ('UTC'), ('Africa/Nairobi'), ('Pacific/Funafuti'), ('Asia/Shanghai')) z(zone)
 """
 
+# Distinct local hours per label, descending.
+LISTAGG_ORDERED_SQL = """
+SELECT tod_name, string_agg(CAST(h AS VARCHAR), ',' ORDER BY h DESC) AS hours
+FROM (SELECT DISTINCT tod_name, hour(game_event_ltz) AS h FROM logs_enhanced WHERE game_event_ltz IS NOT NULL)
+GROUP BY tod_name
+"""
+
 # Events and distinct gamers per weekday and label.
 EVENTS_BY_TIME_OF_DAY_SQL = """
 SELECT dow_name, tod_name, count(*) AS events, count(DISTINCT gamer_name) AS gamers

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from embertrail.functions.json_fields import field_text, parse_event_time, wrap_parse, wrapped_is_valid
 from embertrail.functions.localtime import truncate_to_second
+from embertrail.operators.sizing import spread_input
 
 STAGE_COLUMNS = ("file_name", "last_modified", "body")
 TYPED_COLUMNS = (
@@ -116,7 +117,7 @@ def decoded_files(files: DataFrame) -> DataFrame:
 
 def parsed_files(files: DataFrame) -> DataFrame:
     """Per file: ``reason`` when rejected, else ``records`` (array of VARIANT, in file order)."""
-    decoded = decoded_files(files)
+    decoded = decoded_files(spread_input(files))
     with_value = decoded.select("*", F.explode(F.array(wrap_parse(F.col("text")))).alias("__wrapped"))
     valid = wrapped_is_valid(F.col("__wrapped"))
     value = F.try_variant_get(F.col("__wrapped"), "$[0]", "variant")
