@@ -28,7 +28,10 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Parsing JSON is CPU-bound; a table stored as a few large row groups would
     otherwise be parsed by a few tasks.  Large inputs already split into many
     partitions and pass through untouched, so no shuffle is added at scale.
+    Streaming inputs are left as their source splits them.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -108,10 +108,11 @@ def decoded_files(files: DataFrame) -> DataFrame:
     data = F.when(packed, F.col("__unpacked")).otherwise(F.col("body"))
     raw_text = data.cast("string")
     reason = F.when(data.isNull(), F.lit(REASON_GZIP)).when(~F.is_valid_utf8(raw_text), F.lit(REASON_UTF8))
-    return unpacked.select(
-        *files.columns,
-        reason.alias("reason"),
-        F.when(reason.isNull(), raw_text).alias("text"),
+    outcome = F.struct(reason.alias("reason"), F.when(reason.isNull(), raw_text).alias("text"))
+    # Behind a one-element explode, filters on the outcome stay above the
+    # decompression instead of being pushed below it and running it twice.
+    return unpacked.select(*files.columns, F.explode(F.array(outcome)).alias("__decoded")).select(
+        *files.columns, "__decoded.reason", "__decoded.text"
     )
 
 

@@ -33,6 +33,9 @@ BATCH_COLUMN = "ingest_batch"
 # Schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Files per micro-batch unless told otherwise, so a large backlog is taken in bounded batches.
+DEFAULT_MAX_FILES_PER_TRIGGER = 10_000
+
 # How far behind the newest seen file an unseen file may be and still be read.
 DEFAULT_MAX_FILE_AGE = "3650d"
 
@@ -40,7 +43,7 @@ DEFAULT_MAX_FILE_AGE = "3650d"
 def file_stream(
     spark: SparkSession,
     stage_path: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
 ) -> DataFrame:
     """A stream of staged files ``(file_name, last_modified, body)``, oldest first."""
@@ -92,7 +95,7 @@ class FileIngest:
         typed_path: str,
         rejects_path: str,
         checkpoint_path: str,
-        max_files_per_trigger: int | None = None,
+        max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
         max_file_age: str = DEFAULT_MAX_FILE_AGE,
         after_batch: Callable[[DataFrame, int], None] | None = None,
         name: str | None = None,

@@ -15,11 +15,15 @@ from embertrail.operators.enrich import enrich
 from embertrail.sources.staging import STAGE_COLUMNS, file_records, parsed_files, typed_records
 from embertrail.sources.tables import ENHANCED_COLUMNS
 from embertrail.streaming.change_feed import enhanced_rows, merge_batch
-from embertrail.streaming.file_ingest import FileIngest, file_stream
+from embertrail.streaming.file_ingest import DEFAULT_MAX_FILES_PER_TRIGGER, FileIngest, file_stream
 
 
 def file_ingest(
-    spark: SparkSession, stage_path: str, work_dir: str, max_files_per_trigger: int | None = None, after_batch=None
+    spark: SparkSession,
+    stage_path: str,
+    work_dir: str,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+    after_batch=None,
 ) -> FileIngest:
     """The typed-table ingest of ``stage_path`` with its tables and checkpoint under ``work_dir``."""
     return FileIngest(
@@ -65,7 +69,7 @@ def events_by_time_of_day_stream(
     locations: DataFrame,
     counts_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ):
     """Start a running count of enriched staged events per (weekday, label).
 
