@@ -31,16 +31,38 @@ def rows_to_insert(
     keys: Sequence[str] = EVENT_KEY,
     null_safe: bool = False,
     dedupe_source: bool = False,
+    source_key_bound: int | None = None,
+    time_range: tuple | None = None,
+    time_column: str = "game_event_utc",
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Source rows whose key the target lacks (``WHEN NOT MATCHED THEN INSERT``).
 
     Only the target's distinct keys take part, reduced map-side before the
-    shuffle.  The source is not deduplicated unless ``dedupe_source``: two new
-    rows with one key are both inserted, and a row with a NULL key part is
-    new on every run unless ``null_safe``.
+    shuffle.  When the caller proves the source small (``source_key_bound``,
+    an upper bound on its distinct keys, such as the row count of the batch
+    it came from), the source keys are broadcast instead and the target is
+    only scanned: its keys are semi-joined to them, and ``time_range`` (the
+    batch's least and greatest event time) prunes the scan, so a merge of a
+    small batch never shuffles the whole target.
+
+    The source is not deduplicated unless ``dedupe_source``: two new rows
+    with one key are both inserted, and a row with a NULL key part is new on
+    every run unless ``null_safe``.
     """
-    target_keys = target.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct()
-    cond = _key_match(source, target_keys, keys, [f"__t_{k}" for k in keys], null_safe)
+    t_names = [f"__t_{k}" for k in keys]
+    if source_key_bound is not None and source_key_bound <= broadcast_max_rows:
+        scanned = target
+        if time_range is not None:
+            in_range = F.col(time_column).between(F.lit(time_range[0]), F.lit(time_range[1]))
+            scanned = scanned.where(in_range | F.col(time_column).isNull() if null_safe else in_range)
+        source_keys = F.broadcast(source.select(*[F.col(k).alias(f"__s_{k}") for k in keys]).distinct())
+        probe = scanned.select(*[F.col(k).alias(t) for k, t in zip(keys, t_names)])
+        semi = _key_match(probe, source_keys, t_names, [f"__s_{k}" for k in keys], null_safe)
+        target_keys = F.broadcast(probe.join(source_keys, semi, "left_semi").distinct())
+    else:
+        target_keys = target.select(*[F.col(k).alias(t) for k, t in zip(keys, t_names)]).distinct()
+    cond = _key_match(source, target_keys, keys, t_names, null_safe)
     new_rows = source.join(target_keys, cond, "left_anti")
     if dedupe_source:
         new_rows = new_rows.dropDuplicates(list(keys))
@@ -88,12 +110,3 @@ def dedupe_by_key(table: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFram
     picked = table.groupBy(*keys).agg(F.any_value(F.struct(*others)).alias("__row"))
     return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others])
 
-
-__all__ = [
-    "DEFAULT_BROADCAST_MAX_ROWS",
-    "dedupe_by_key",
-    "delete_where",
-    "insert_shape",
-    "rows_to_insert",
-    "update_matched",
-]

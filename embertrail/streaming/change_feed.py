@@ -61,20 +61,34 @@ def seed_target(spark: SparkSession, source: str, target: str) -> None:
     spark.read.parquet(source).select(*ENHANCED_COLUMNS).write.mode("errorifexists").parquet(f"{target}/{BATCH_COLUMN}=0")
 
 
+def batch_bounds(typed: DataFrame) -> tuple[int, tuple | None]:
+    """Row count and event-time range of a typed batch: bounds for its merge."""
+    row = typed.agg(
+        F.count(F.lit(1)).alias("n"), F.min("datetime_iso8601").alias("lo"), F.max("datetime_iso8601").alias("hi")
+    ).first()
+    return row["n"], (row["lo"], row["hi"]) if row["lo"] is not None else None
+
+
 def merge_batch(
     spark: SparkSession,
     source: DataFrame,
     target: str,
     batch_id: int,
     insert_columns: Sequence[str] = ENHANCED_COLUMNS,
+    source_rows: int | None = None,
+    time_range: tuple | None = None,
 ) -> None:
     """Insert source rows with new event keys into ``target`` as partition ``batch_id``.
 
     Keys are checked against every other partition; rerunning the same
-    batch rewrites its partition with the same rows.
+    batch rewrites its partition with the same rows.  ``source_rows`` (the
+    typed rows the source was enriched from) and ``time_range`` let a small
+    batch probe the target without shuffling it.
     """
     existing = spark.read.parquet(target).where(F.col(BATCH_COLUMN) != F.lit(batch_id)).select(*ENHANCED_COLUMNS)
-    new_rows = merge.insert_shape(merge.rows_to_insert(source, existing), insert_columns)
+    new_rows = merge.insert_shape(
+        merge.rows_to_insert(source, existing, source_key_bound=source_rows, time_range=time_range), insert_columns
+    )
     new_rows.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
 
 
@@ -100,9 +114,11 @@ def merge_pending(
     staged = f"{staging_dir}/pending_{batch_id}"
     pending_rows(files, offset).write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
-    if rows.isEmpty():
+    count, time_range = batch_bounds(rows)
+    if count == 0:
         return False
-    merge_batch(spark, enrich(rows, locations, time_of_day_lookup(spark)), target, batch_id)
+    enriched = enrich(rows, locations, time_of_day_lookup(spark))
+    merge_batch(spark, enriched, target, batch_id, source_rows=count, time_range=time_range)
     write_offset(spark, offset_path, newest)
     return True
 

@@ -14,7 +14,7 @@ from embertrail.functions.localtime import time_of_day_lookup
 from embertrail.operators.enrich import enrich
 from embertrail.sources.staging import STAGE_COLUMNS, file_records, parsed_files, typed_records
 from embertrail.sources.tables import ENHANCED_COLUMNS
-from embertrail.streaming.change_feed import enhanced_rows, merge_batch
+from embertrail.streaming.change_feed import batch_bounds, enhanced_rows, merge_batch
 from embertrail.streaming.file_ingest import DEFAULT_MAX_FILES_PER_TRIGGER, FileIngest, file_stream
 
 
@@ -58,7 +58,8 @@ def per_batch_merger(spark: SparkSession, locations: DataFrame, target: str):
     tod = time_of_day_lookup(spark)
 
     def merge_rows(typed: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, enrich(typed, locations, tod), target, batch_id + 1)
+        count, time_range = batch_bounds(typed)
+        merge_batch(spark, enrich(typed, locations, tod), target, batch_id + 1, source_rows=count, time_range=time_range)
 
     return merge_rows
 

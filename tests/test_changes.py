@@ -138,3 +138,24 @@ def test_fake_event_round_trip(spark, work, tiny):
     kept = merge.delete_where(spark.read.parquet(target), F.col("gamer_name") == "fake user")
     replaced = replace_table(spark, kept, target, f"{work}/staging")
     assert replaced.count() == after_merge >= before
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_small_source_probe_equals_shuffled_merge(spark, null_safe):
+    import random
+
+    rng = random.Random(4)
+    names = ["ann", "bob", None, "Ann", "cy "]
+    times = [T + dt.timedelta(minutes=m) for m in range(6)] + [None]
+    events = ["login", None, "x"]
+
+    def rand_rows(n):
+        return [row(str(i), rng.choice(names), rng.choice(events), rng.choice(times)) for i in range(n)]
+
+    target, source = table(spark, rand_rows(200)), table(spark, rand_rows(60))
+    plain = Counter(tuple(r) for r in merge.rows_to_insert(source, target, null_safe=null_safe).collect())
+    lo, hi = T, T + dt.timedelta(minutes=5)
+    probed = merge.rows_to_insert(source, target, null_safe=null_safe, source_key_bound=60, time_range=(lo, hi))
+    assert Counter(tuple(r) for r in probed.collect()) == plain
+    plan = probed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
