@@ -16,7 +16,6 @@ from embertrail.functions.localtime import day_name, hour_of_day, time_of_day_lo
 from embertrail.operators.geo import locate, with_coverage
 from embertrail.operators.sizing import DEFAULT_BROADCAST_MAX_ROWS
 from embertrail.operators.views import computed_once
-from embertrail.sources.tables import ENHANCED_COLUMNS
 
 _LOCAL = "__local_time"
 _HOUR = "__hour"
@@ -141,15 +140,3 @@ def with_enriched_count(events: DataFrame, locations: DataFrame, **kw) -> DataFr
     covered = with_coverage(events, locations, **kw)
     count = F.when(F.col("datetime_iso8601").isNotNull(), F.coalesce(F.col("zoned_ranges"), F.lit(0))).otherwise(0)
     return covered.select(*events.columns, count.cast("bigint").alias("enriched_rows"))
-
-
-__all__ = [
-    "ENHANCED_COLUMNS",
-    "enrich",
-    "geo_bucketed_range_join",
-    "geo_range_join",
-    "label_time_of_day",
-    "time_of_day_join",
-    "unlocated_events",
-    "with_enriched_count",
-]

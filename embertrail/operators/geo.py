@@ -238,3 +238,35 @@ def with_coverage(
         F.when(valid, F.coalesce(right["ranges"], F.lit(0))).alias("ranges"),
         F.when(valid, F.coalesce(right["zoned_ranges"], F.lit(0))).alias("zoned_ranges"),
     )
+
+
+def rows_unlike_ranges(
+    rows: DataFrame,
+    locations: DataFrame,
+    pairs: dict[str, str],
+    ip_col: str = "ip_address",
+    bucket_bits: int = BUCKET_BITS,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Rows whose address lies in some range, but in none whose values equal the row's.
+
+    ``pairs`` maps a row column to the range column it should equal (NULLs
+    equal NULLs).  Two broadcast joins - an anti join on address plus
+    values, then a semi join on address - keep repeated rows repeated.
+    """
+    range_cols = tuple(dict.fromkeys(pairs.values()))
+    spread = ranges_by_bucket(locations, ("start_ip_int", "end_ip_int", *range_cols), bucket_bits)
+    right = broadcast_if_small(
+        spread.select(
+            F.col(_RANGE_BUCKET), F.col("start_ip_int").alias("__lo"), F.col("end_ip_int").alias("__hi"),
+            *[F.col(c).alias(f"__r_{c}") for c in range_cols],
+        ),
+        broadcast_max_rows,
+    )
+    left = with_ip_int(rows, ip_col, bucket_bits)
+    inside = (left[_BUCKET] == right[_RANGE_BUCKET]) & left[_IP].between(right["__lo"], right["__hi"])
+    same = inside
+    for row_col, range_col in pairs.items():
+        same = same & left[row_col].eqNullSafe(right[f"__r_{range_col}"])
+    differing = left.join(right, same, "left_anti")
+    return differing.join(right, (differing[_BUCKET] == right[_RANGE_BUCKET]) & differing[_IP].between(right["__lo"], right["__hi"]), "left_semi").select(*rows.columns)

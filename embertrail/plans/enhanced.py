@@ -16,7 +16,8 @@ from embertrail.functions.localtime import DEMO_ZONES, day_name as dow_column, h
 from embertrail.functions.localtime import instant_in_zone, time_of_day_lookup, to_local_time as local_column
 from embertrail.operators import merge, reports
 from embertrail.operators.enrich import enrich
-from embertrail.plans.locations import ENRICH_LOGS_SQL
+from embertrail.operators.geo import rows_unlike_ranges
+from embertrail.plans.locations import ENRICH_LOGS_SQL, IP_INT_SQL
 from embertrail.plans.raw_logs import PROBE_LOGIN, VIEW_LOGS_CURRENT_SQL, current_view
 from embertrail.sources.tables import (
     ENHANCED_COLUMNS,
@@ -154,6 +155,19 @@ def orphan_enhanced_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.orphan_enhanced_rows(enhanced(spark, tables_dir), current_view(spark, tables_dir))
 
 
+def enhanced_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched rows whose stored place and zone no current range for their address gives.
+
+    Rows enriched from an older edition of the range table show up here
+    (as do rows whose address was overwritten); rows whose address is in no
+    current range are left to the unlocated report.
+    """
+    pairs = {"city": "city", "region": "region", "country": "country", "gamer_ltz_name": "timezone"}
+    return rows_unlike_ranges(enhanced(spark, tables_dir), read_table(spark, tables_dir, LOCATIONS_TABLE), pairs).select(
+        *ENHANCED_COLUMNS
+    )
+
+
 # --- table changes -----------------------------------------------------------
 
 
@@ -373,5 +387,14 @@ SELECT CASE WHEN EXISTS (SELECT 1 FROM ({VIEW_LOGS_CURRENT_SQL}) v WHERE v.user_
 FROM logs_enhanced e
 """
 
+# Enriched rows located today, but by no range with their stored place and zone.
+ENHANCED_DRIFT_SQL = f"""
+SELECT {_ENHANCED_LIST} FROM (SELECT *, {IP_INT_SQL.format(a='ip_address')} AS n FROM logs_enhanced) e
+WHERE EXISTS (SELECT 1 FROM ip_locations l WHERE e.n BETWEEN l.start_ip_int AND l.end_ip_int)
+  AND NOT EXISTS (SELECT 1 FROM ip_locations l WHERE e.n BETWEEN l.start_ip_int AND l.end_ip_int
+                  AND l.city IS NOT DISTINCT FROM e.city AND l.region IS NOT DISTINCT FROM e.region
+                  AND l.country IS NOT DISTINCT FROM e.country AND l.timezone IS NOT DISTINCT FROM e.gamer_ltz_name)
+"""
+
 # The enriched table without the probe gamer's rows.
 DELETE_WHERE_SQL = f"SELECT {_ENHANCED_LIST} FROM logs_enhanced WHERE gamer_name IS DISTINCT FROM '{PROBE_LOGIN}'"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embertrail.functions.json_fields import field_text
-from embertrail.functions.localtime import time_of_day_lookup
+from embertrail.functions.localtime import time_of_day_lookup, utc_wall_clock
 from embertrail.operators.enrich import enrich, with_enriched_count
 from embertrail.operators.views import view_logs_current
 from embertrail.plans.enhanced import merge_into_enhanced
@@ -235,6 +235,22 @@ def failed_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def load_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loader health per UTC day and status: entries, distinct files, rows parsed and loaded."""
+    history = load_history(spark, tables_dir).select(
+        F.to_date(utc_wall_clock(F.col("loaded_at"))).alias("load_date"), "status", "file_name", "rows_parsed", "rows_loaded"
+    )
+    per_file = history.groupBy("load_date", "status", "file_name").agg(
+        F.count(F.lit(1)).alias("__entries"), F.sum("rows_parsed").alias("__parsed"), F.sum("rows_loaded").alias("__loaded")
+    )
+    return per_file.groupBy("load_date", "status").agg(
+        F.sum("__entries").cast("bigint").alias("entries"),
+        F.count("file_name").cast("bigint").alias("files"),
+        F.sum("__parsed").cast("bigint").alias("rows_parsed"),
+        F.sum("__loaded").cast("bigint").alias("rows_loaded"),
+    )
+
+
 def periodic_load_then_merge(
     spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None, work_dir: str | None = None
 ) -> DataFrame:
@@ -280,6 +296,13 @@ JOIN (SELECT file_name, max(file_last_modified) AS loaded_version FROM load_hist
 WHERE f.last_modified > h.loaded_version
 """
 
+# Loader health per UTC day and status.
+LOAD_HISTORY_AUDIT_SQL = """
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, status, count(*) AS entries,
+       count(DISTINCT file_name) AS files, sum(rows_parsed) AS rows_parsed, sum(rows_loaded) AS rows_loaded
+FROM load_history GROUP BY ALL
+"""
+
 # Files whose latest attempt failed.
 FAILED_LOAD_REPORT_SQL = """
 SELECT file_name, count(*) AS attempts, max(loaded_at) AS last_attempt,

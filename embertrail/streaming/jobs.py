@@ -14,7 +14,7 @@ from embertrail.functions.localtime import time_of_day_lookup
 from embertrail.operators.enrich import enrich
 from embertrail.sources.staging import STAGE_COLUMNS, file_records, parsed_files, typed_records
 from embertrail.sources.tables import ENHANCED_COLUMNS
-from embertrail.streaming.change_feed import batch_bounds, enhanced_rows, merge_batch
+from embertrail.streaming.change_feed import batch_bounds, merge_batch
 from embertrail.streaming.file_ingest import DEFAULT_MAX_FILES_PER_TRIGGER, FileIngest, file_stream
 
 
@@ -95,6 +95,3 @@ def events_by_time_of_day_stream(
         .trigger(availableNow=True)
         .start()
     )
-
-
-__all__ = ["enhanced_rows", "events_by_time_of_day_stream", "file_ingest", "merge_typed_table", "per_batch_merger"]
