@@ -54,7 +54,8 @@ def rows_to_insert(
     if source_key_bound is not None and source_key_bound <= broadcast_max_rows:
         scanned = target
         if time_range is not None:
-            in_range = F.col(time_column).between(F.lit(time_range[0]), F.lit(time_range[1]))
+            lo, hi = (_wall_clock_literal(t) for t in time_range)
+            in_range = F.col(time_column).between(lo, hi)
             scanned = scanned.where(in_range | F.col(time_column).isNull() if null_safe else in_range)
         source_keys = F.broadcast(source.select(*[F.col(k).alias(f"__s_{k}") for k in keys]).distinct())
         probe = scanned.select(*[F.col(k).alias(t) for k, t in zip(keys, t_names)])
@@ -69,6 +70,11 @@ def rows_to_insert(
     return new_rows
 
 
+def _wall_clock_literal(value) -> Column:
+    """A zoneless timestamp literal, independent of the session and process time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def insert_shape(rows: DataFrame, insert_columns: Sequence[str] = ENHANCED_COLUMNS) -> DataFrame:
     """Shape rows for the enriched table; columns left out of ``insert_columns`` become NULL."""
     out = []

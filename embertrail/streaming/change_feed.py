@@ -27,7 +27,7 @@ from embertrail.operators import merge
 from embertrail.operators.enrich import enrich
 from embertrail.sources import staging
 from embertrail.sources.tables import ENHANCED_COLUMNS, ENHANCED_TABLE, LOCATIONS_TABLE, STAGED_FILES_TABLE, read_table, table_path
-from embertrail.streaming.offsets import read_offset, write_offset
+from embertrail.streaming.offsets import as_utc, read_offset, write_offset
 from embertrail.workspace import new_run_dir
 
 # Offset of a consumer that has not consumed anything yet.
@@ -109,7 +109,7 @@ def merge_pending(
     newest = files.where(F.col("last_modified") > F.lit(offset)).agg(F.max("last_modified").alias("m")).first()["m"]
     if newest is None:
         return False
-    newest = newest if newest.tzinfo else newest.replace(tzinfo=dt.timezone.utc)
+    newest = as_utc(newest)
     batch_id = int((newest - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
     staged = f"{staging_dir}/pending_{batch_id}"
     pending_rows(files, offset).write.mode("overwrite").parquet(staged)

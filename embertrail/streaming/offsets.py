@@ -16,8 +16,12 @@ def read_offset(spark: SparkSession, path: str, default: dt.datetime) -> dt.date
         return default
     if not rows or rows[0]["offset"] is None:
         return default
-    value = rows[0]["offset"]
-    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    return as_utc(rows[0]["offset"])
+
+
+def as_utc(value: dt.datetime) -> dt.datetime:
+    """A collected instant as an aware UTC datetime (collected instants come back in local time)."""
+    return value.astimezone(dt.timezone.utc)
 
 
 def write_offset(spark: SparkSession, path: str, value: dt.datetime) -> None:

@@ -87,3 +87,22 @@ def test_replayed_batch_adds_nothing(spark, work):
     once = cf.enhanced_rows(target, spark).count()
     cf.merge_batch(spark, source, target, 7)
     assert cf.enhanced_rows(target, spark).count() == once == 2
+
+
+def test_feed_is_independent_of_session_zone(spark, work):
+    files = staged(spark, [
+        ("a.json", dt.datetime(2025, 3, 1, 0, 30, tzinfo=UTC), json.dumps([record("a", "1.0.0.1")]).encode()),
+        ("b.json", dt.datetime(2025, 2, 28, 23, 30, tzinfo=UTC), json.dumps([record("b", "1.0.0.2")]).encode()),
+    ])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = []
+        for zone in ["UTC", "America/Denver", "Asia/Kathmandu"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            seen.append(sorted(r.log_file_name for r in cf.pending_rows(files, cf.DEFAULT_OFFSET).collect()))
+            path = f"{work}/offset_{zone.replace('/', '_')}"
+            write_offset(spark, path, dt.datetime(2025, 3, 1, 0, 30, tzinfo=UTC))
+            assert read_offset(spark, path, cf.DEFAULT_OFFSET) == dt.datetime(2025, 3, 1, 0, 30, tzinfo=UTC)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert seen == [["a.json"]] * 3
