@@ -143,14 +143,13 @@ def change_feed_merge(
     work = work_dir or new_run_dir(spark, "change_feed_merge")
     target = f"{work}/{ENHANCED_TABLE}"
     seed_target(spark, table_path(tables_dir, ENHANCED_TABLE), target)
-    offset_path = f"{work}/feed_offset"
-    write_offset(spark, offset_path, offset)
     merge_pending(
         spark,
         read_table(spark, tables_dir, STAGED_FILES_TABLE),
         read_table(spark, tables_dir, LOCATIONS_TABLE),
         target,
-        offset_path,
+        f"{work}/feed_offset",
         f"{work}/_feed_staging",
+        default_offset=offset,
     )
     return enhanced_rows(target, spark)

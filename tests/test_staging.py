@@ -183,3 +183,13 @@ def test_insert_json_records_is_all_or_nothing(spark, work):
     got = sorted(json.dumps(json.loads(r.raw_log), sort_keys=True) for r in spark.read.parquet(raw).collect())
     want = sorted(json.dumps(v, sort_keys=True) for v in [{}, [1, 2], {"user_event": "fake event", "user_login": "fake user"}])
     assert got == want
+
+
+def test_incremental_load_takes_a_new_file_only(spark, work):
+    first = files_df(spark, crafted_files()[:3])
+    raw, history, clock = f"{work}/raw", f"{work}/history", dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    loading.copy_into_raw(first, raw, history, f"{work}/s1", clock)
+    grown = files_df(spark, crafted_files()[:3] + [("feed/new.json", json.dumps(RECORDS[:4]).encode())])
+    added = loading.copy_into_incremental(grown, spark.read.parquet(history), raw, history, f"{work}/s2", clock)
+    assert added.count() == 4
+    assert spark.read.parquet(raw).count() == 34
