@@ -54,7 +54,11 @@ def read_stage(spark: SparkSession, stage_path: str, pattern: str | None = None)
 
 
 def stage_rows(binary_files: DataFrame, stage_path: str) -> DataFrame:
-    """Map ``binaryFile`` rows (batch or streaming) to the staged-file shape."""
+    """Map ``binaryFile`` rows (batch or streaming) to the staged-file shape.
+
+    ``size`` comes from the file listing, so jobs that only list files never
+    read their contents (the source prunes the unused ``content`` column).
+    """
     root = stage_path.rstrip("/")
     root = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
     root = "/" + root.lstrip("/")
@@ -62,6 +66,7 @@ def stage_rows(binary_files: DataFrame, stage_path: str) -> DataFrame:
         F.expr(f"substr(path, locate('{_sql_escape(root)}/', path) + {len(root) + 1})").alias("file_name"),
         F.col("modificationTime").alias("last_modified"),
         F.col("content").alias("body"),
+        F.col("length").alias("size"),
     )
 
 
@@ -70,9 +75,14 @@ def _sql_escape(text: str) -> str:
 
 
 def list_files(files: DataFrame, prefix: str = "") -> DataFrame:
-    """Files whose name starts with ``prefix``: name, size in stored bytes, modification time."""
+    """Files whose name starts with ``prefix``: name, size in stored bytes, modification time.
+
+    The size is the listed one when the files come from a directory, else
+    the length of the stored body.
+    """
     picked = files.where(F.col("file_name").startswith(prefix)) if prefix else files
-    return picked.select("file_name", F.length("body").cast("bigint").alias("size"), "last_modified")
+    size = F.col("size") if "size" in files.columns else F.length("body")
+    return picked.select("file_name", size.cast("bigint").alias("size"), "last_modified")
 
 
 def _gunzip_one(data):

@@ -193,3 +193,15 @@ def test_incremental_load_takes_a_new_file_only(spark, work):
     added = loading.copy_into_incremental(grown, spark.read.parquet(history), raw, history, f"{work}/s2", clock)
     assert added.count() == 4
     assert spark.read.parquet(raw).count() == 34
+
+
+def test_listing_a_directory_reads_no_contents(spark, work):
+    stage = os.path.join(work, "stage")
+    os.makedirs(os.path.join(stage, "feed"))
+    for name, body in [("feed/a.json", b"[1,2]"), ("feed/b.json.gz", gzip.compress(b"[3]"))]:
+        with open(os.path.join(stage, name), "wb") as handle:
+            handle.write(body)
+    listed = staging.list_files(staging.read_stage(spark, stage), "feed/a")
+    assert [(r.file_name, r.size) for r in listed.collect()] == [("feed/a.json", 5)]
+    read_schema = listed._jdf.queryExecution().executedPlan().toString().split("ReadSchema: ")[1].splitlines()[0]
+    assert "content" not in read_schema and "length" in read_schema
