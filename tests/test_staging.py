@@ -7,6 +7,8 @@ import gzip
 import json
 import os
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -205,3 +207,79 @@ def test_listing_a_directory_reads_no_contents(spark, work):
     assert [(r.file_name, r.size) for r in listed.collect()] == [("feed/a.json", 5)]
     read_schema = listed._jdf.queryExecution().executedPlan().toString().split("ReadSchema: ")[1].splitlines()[0]
     assert "content" not in read_schema and "length" in read_schema
+
+
+def _python_lines(tables_dir):
+    out = []
+    for row in pq.read_table(f"{tables_dir}/log_files.parquet").to_pylist():
+        body = row["body"]
+        try:
+            if row["file_name"].endswith(".gz"):
+                body = gzip.decompress(body)
+            text = body.decode("utf-8")
+        except (OSError, EOFError, UnicodeDecodeError):
+            continue
+        pieces = text.split("\n")
+        if pieces and pieces[-1] == "":
+            pieces = pieces[:-1]
+        for i, line in enumerate(pieces):
+            if line.endswith("\r") and i < len(text.split("\n")) - 1:
+                line = line[:-1]
+            out.append((row["file_name"], i + 1, line.split(",", 1)[0]))
+    return sorted(out)
+
+
+def test_scan_default_matches_python_lines(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/log_files.parquet")
+    got = sorted((r.file_name, r.line_no, r.field1) for r in staging.scan_default(files).collect())
+    assert got == _python_lines(sf001)
+
+
+def _strict_pairs(pairs):
+    """Object hook that rejects duplicate keys, as the strict reading rule does."""
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ValueError("duplicate key")
+    return dict(pairs)
+
+
+def _python_time(value):
+    import re
+
+    if not isinstance(value, str):
+        return None
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(?:Z|[+-]\d{2}:\d{2})?", value, re.ASCII)
+    if not m:
+        return None
+    try:
+        base = dt.datetime.strptime(f"{m.group(1)} {m.group(2)}", "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return base.replace(microsecond=int((m.group(3) or "0")[:6].ljust(6, "0")))
+
+
+def _python_text(record, key):
+    if not isinstance(record, dict) or record.get(key) is None:
+        return None
+    value = record[key]
+    return value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+
+
+def test_lineage_scan_matches_python(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/log_files.parquet")
+    got = Counter(tuple(r) for r in staging.scan_lineage(files, T0).drop("load_ltz").collect())
+    want = []
+    for row in pq.read_table(f"{sf001}/log_files.parquet").to_pylist():
+        body = row["body"]
+        try:
+            if row["file_name"].endswith(".gz"):
+                body = gzip.decompress(body)
+            value = json.loads(body.decode("utf-8"), object_pairs_hook=_strict_pairs)
+        except (OSError, EOFError, UnicodeDecodeError, ValueError):
+            continue
+        for i, rec in enumerate(value if isinstance(value, list) else [value]):
+            want.append((
+                row["file_name"], i + 1, _python_time(rec.get("datetime_iso8601") if isinstance(rec, dict) else None),
+                _python_text(rec, "user_event"), _python_text(rec, "user_login"), _python_text(rec, "ip_address"),
+            ))
+    assert got == Counter(want)
