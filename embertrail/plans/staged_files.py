@@ -235,6 +235,36 @@ def failed_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Normal delay between an event and the landing of its file.
+NORMAL_LAG_MINUTES = 10
+
+
+def late_events_by_file(spark: SparkSession, tables_dir: str, lag_minutes: int = NORMAL_LAG_MINUTES) -> DataFrame:
+    """Per accepted staged file holding late events: records, late records, oldest event and largest lag.
+
+    An event is late when its time is more than ``lag_minutes`` before the
+    file's landing time (both as UTC wall clocks); records without a readable
+    time are not counted as late.
+    """
+    files = staged_files(spark, tables_dir)
+    records = staging.file_records(staging.parsed_files(files.select(*staging.STAGE_COLUMNS)))
+    landed = utc_wall_clock(F.col("last_modified"))
+    typed = records.select(
+        "file_name",
+        "last_modified",
+        landed.alias("landed"),
+        staging.typed_fields(F.col("record"))["datetime_iso8601"].alias("event_time"),
+    ).withColumn("lag_seconds", F.timestamp_diff("SECOND", F.col("event_time"), F.col("landed")))
+    late = F.col("event_time") < F.timestamp_add("MINUTE", F.lit(-lag_minutes), F.col("landed"))
+    per_file = typed.groupBy("file_name", "last_modified").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count(F.when(late, 1)).cast("bigint").alias("late_records"),
+        F.min(F.when(late, F.col("event_time"))).alias("oldest_late_event"),
+        F.max(F.when(late, F.col("lag_seconds"))).cast("bigint").alias("max_lag_seconds"),
+    )
+    return per_file.where(F.col("late_records") > 0)
+
+
 def load_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loader health per UTC day and status: entries, distinct files, rows parsed and loaded."""
     history = load_history(spark, tables_dir).select(

@@ -134,3 +134,35 @@ def test_approximate_distinct_counts_within_five_percent(spark, sf001, job, key)
     assert set(est) == set(exact)
     for k, n in exact.items():
         assert abs(est[k] - n) <= 0.05 * n, (k, est[k], n)
+
+
+def test_late_events_by_file_matches_python(spark, sf001, files001):
+    import re
+
+    def event_time(value):
+        if not isinstance(value, str):
+            return None
+        m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(?:Z|[+-]\d{2}:\d{2})?", value, re.ASCII)
+        if not m:
+            return None
+        try:
+            base = dt.datetime.strptime(f"{m.group(1)} {m.group(2)}", "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+        return base.replace(microsecond=int((m.group(3) or "0")[:6].ljust(6, "0")))
+
+    want = {}
+    for name, modified, recs in files001:
+        if not recs:
+            continue
+        landed = modified.replace(tzinfo=None) if modified.tzinfo is None else modified.astimezone(UTC).replace(tzinfo=None)
+        lags = []
+        for rec in recs:
+            t = event_time(rec.get("datetime_iso8601")) if isinstance(rec, dict) else None
+            if t is not None and t < landed - dt.timedelta(minutes=10):
+                lags.append((int((landed - t).total_seconds()), t))
+        if lags:
+            want[name] = (len(recs), len(lags), min(t for _, t in lags), max(l for l, _ in lags))
+    got = {r.file_name: (r.records, r.late_records, r.oldest_late_event, r.max_lag_seconds)
+           for r in staged_files.late_events_by_file(spark, sf001).collect()}
+    assert got == want and len(want) > 0
