@@ -61,19 +61,16 @@ def stage_rows(binary_files: DataFrame, stage_path: str) -> DataFrame:
     """
     root = stage_path.rstrip("/")
     root = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
-    root = "/" + root.lstrip("/")
+    root = "/" + root.lstrip("/") + "/"
+    start = F.locate(root, F.col("path")) + F.lit(len(root))
     return binary_files.select(
-        F.expr(f"substr(path, locate('{_sql_escape(root)}/', path) + {len(root) + 1})").alias("file_name"),
+        F.col("path").substr(start, F.lit(2**31 - 1)).alias("file_name"),
         F.col("modificationTime").alias("last_modified"),
         F.col("content").alias("body"),
         F.col("length").alias("size"),
     )
 
 
-def _sql_escape(text: str) -> str:
-    return text.replace("\\", "\\\\").replace("'", "\\'")
-
-
 def list_files(files: DataFrame, prefix: str = "") -> DataFrame:
     """Files whose name starts with ``prefix``: name, size in stored bytes, modification time.
 
