@@ -14,14 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embertrail.operators.sizing import spread_input
 from embertrail.functions.json_fields import (
     field_text,
-    is_valid_json,
     parse_event_time,
     record_variant,
     top_level_keys,
+    wrap_parse,
+    wrapped_is_valid,
 )
+from embertrail.operators.sizing import spread_input
 
 CURRENT_VIEW_COLUMNS = ("user_event", "user_login", "datetime_iso8601", "ip_address", "raw_log")
 LEGACY_VIEW_COLUMNS = ("agent", "user_event", "user_login", "datetime_iso8601", "raw_log")
@@ -125,9 +126,8 @@ def cast_variant_fields(raw: DataFrame) -> DataFrame:
 
 
 def parse_json_column(raw: DataFrame, text_col: str = "raw_log") -> DataFrame:
-    """Each text with a strict validity flag and its sorted top-level keys."""
-    return with_record(raw, text_col).select(
-        F.col(text_col),
-        is_valid_json(F.col(text_col)).alias("is_valid"),
-        top_level_keys(F.col(_REC)).alias("top_keys"),
-    )
+    """Each text with a strict validity flag and its sorted top-level keys (one parse per text)."""
+    wrapped = computed_once(spread_input(raw), __wrapped=wrap_parse(F.col(text_col)))
+    valid = wrapped_is_valid(F.col("__wrapped"))
+    record = F.when(valid, F.try_variant_get(F.col("__wrapped"), "$[0]", "variant"))
+    return wrapped.select(F.col(text_col), valid.alias("is_valid"), top_level_keys(record).alias("top_keys"))

@@ -62,3 +62,32 @@ def test_key_with_dot_is_literal(spark):
 def test_view_plan_has_no_python(spark):
     plan = views.view_logs_current(raw(spark, ['{"a":1}']))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
+
+
+def _python_strict(text):
+    import json
+
+    def pairs(items):
+        keys = [k for k, _ in items]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate key")
+        return dict(items)
+
+    def reject(name):
+        raise ValueError(name)
+
+    try:
+        value = json.loads(text, object_pairs_hook=pairs, parse_constant=reject)
+    except ValueError:
+        return False, None
+    return True, sorted(value) if isinstance(value, dict) else None
+
+
+def test_parse_json_column_matches_python(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/game_logs.parquet")
+    # Made-up broken records added to the real ones.
+    extra = raw(spark, ['{"a":1,"a":2}', '{"a":01}', '{"a":1} x', "NaN", '{"a":NaN}', "  [1] ", '{"é":1,"e":2,"Z":3}'])
+    rows = views.parse_json_column(table.unionByName(extra)).collect()
+    for r in rows:
+        assert (r.is_valid, r.top_keys) == _python_strict(r.raw_log), r.raw_log
+    assert sum(not r.is_valid for r in rows) == 5
