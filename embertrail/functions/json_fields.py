@@ -5,8 +5,9 @@ white space at most, with no duplicate key in any object and no number with
 a leading zero.  ``try_parse_json`` already rejects duplicate keys and
 leading zeros, but it stops after the first value and ignores whatever
 follows.  Parsing ``[<text>,"<marker>"]`` instead closes that gap: trailing
-content either breaks the parse or shifts the marker away from index 1, so
-one native parse both validates the text and yields its value.
+content either breaks the parse or must itself end in ``,"<marker>"]``.
+The marker is the SHA-256 of the text, which no text can contain, so one
+native parse both validates the text exactly and yields its value.
 """
 
 from __future__ import annotations
@@ -14,9 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Marker string appended after the text inside the wrapping array.
-_MARKER = "~embertrail-end-of-value~"
-
 # yyyy-MM-dd HH:mm:ss, ' ' or 'T' in between, an optional fraction of up to
 # nine digits (the first six are kept), then an optional 'Z' or +HH:MM/-HH:MM
 # that is dropped without shifting the clock.
@@ -26,15 +24,20 @@ EVENT_TIME_PATTERN = (
 )
 
 
+def end_marker(text: Column) -> Column:
+    """The marker closing the wrapped text: its SHA-256, which the text cannot contain."""
+    return F.sha2(text, 256)
+
+
 def wrap_parse(text: Column) -> Column:
-    """Parse ``[<text>,"marker"]`` as VARIANT; NULL when that is not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
+    """Parse ``[<text>,"<marker>"]`` as VARIANT; NULL when that is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end_marker(text), F.lit('"]')))
 
 
-def wrapped_is_valid(wrapped: Column) -> Column:
-    """True when the wrapped parse holds exactly the text's value and the marker."""
+def wrapped_is_valid(wrapped: Column, text: Column) -> Column:
+    """True when the wrapped parse of ``text`` holds exactly its value and the marker."""
     return F.coalesce(
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER))
+        (F.try_variant_get(wrapped, "$[1]", "string") == end_marker(text))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
         F.lit(False),
     )
@@ -43,12 +46,12 @@ def wrapped_is_valid(wrapped: Column) -> Column:
 def record_variant(text: Column) -> Column:
     """The text's single JSON value as VARIANT, or NULL when the text is not valid."""
     wrapped = wrap_parse(text)
-    return F.when(wrapped_is_valid(wrapped), F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(wrapped_is_valid(wrapped, text), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_valid_json(text: Column) -> Column:
     """True when the text is exactly one strict JSON value; never NULL."""
-    return wrapped_is_valid(wrap_parse(text))
+    return wrapped_is_valid(wrap_parse(text), text)
 
 
 def key_path(key: str) -> str:

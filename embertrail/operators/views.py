@@ -128,6 +128,6 @@ def cast_variant_fields(raw: DataFrame) -> DataFrame:
 def parse_json_column(raw: DataFrame, text_col: str = "raw_log") -> DataFrame:
     """Each text with a strict validity flag and its sorted top-level keys (one parse per text)."""
     wrapped = computed_once(spread_input(raw), __wrapped=wrap_parse(F.col(text_col)))
-    valid = wrapped_is_valid(F.col("__wrapped"))
+    valid = wrapped_is_valid(F.col("__wrapped"), F.col(text_col))
     record = F.when(valid, F.try_variant_get(F.col("__wrapped"), "$[0]", "variant"))
     return wrapped.select(F.col(text_col), valid.alias("is_valid"), top_level_keys(record).alias("top_keys"))

@@ -127,7 +127,7 @@ def parsed_files(files: DataFrame) -> DataFrame:
     """Per file: ``reason`` when rejected, else ``records`` (array of VARIANT, in file order)."""
     decoded = decoded_files(spread_input(files))
     with_value = decoded.select("*", F.explode(F.array(wrap_parse(F.col("text")))).alias("__wrapped"))
-    valid = wrapped_is_valid(F.col("__wrapped"))
+    valid = wrapped_is_valid(F.col("__wrapped"), F.col("text"))
     value = F.try_variant_get(F.col("__wrapped"), "$[0]", "variant")
     records = F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value))
     return with_value.select(

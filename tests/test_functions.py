@@ -211,3 +211,13 @@ def test_time_of_day_lookup_groups(spark):
         "Early evening": "20,19",
         "Late evening": "23,22,21",
     }
+
+
+def test_trailing_content_cannot_imitate_the_marker(spark):
+    import hashlib
+
+    text = '{"a":1}'
+    # Made-up adversarial text: it ends the way the wrapper of a shorter text would.
+    fake = text + ',"' + hashlib.sha256(text.encode()).hexdigest() + '"] junk'
+    rows = one_column(spark, [fake, text]).select(is_valid_json(F.col("v")).alias("ok")).collect()
+    assert [r.ok for r in rows] == [False, True]
