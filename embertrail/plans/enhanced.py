@@ -38,6 +38,7 @@ PROBE_NEW_IP = "updated by test merge"
 
 
 def enhanced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched table of ``tables_dir``."""
     return read_table(spark, tables_dir, ENHANCED_TABLE)
 
 
@@ -118,30 +119,37 @@ def listagg_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_by_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct gamers per local weekday and time-of-day label."""
     return reports.events_by_time_of_day(enhanced(spark, tables_dir))
 
 
 def events_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct gamers per country, region and city."""
     return reports.events_by_location(enhanced(spark, tables_dir))
 
 
 def daily_active_gamers_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct gamers and events per time zone and local calendar day."""
     return reports.daily_active_gamers_by_zone(enhanced(spark, tables_dir))
 
 
 def approx_distinct_gamers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-estimated distinct gamers per country (HyperLogLog++, 1% standard error)."""
     return reports.approx_distinct_gamers_by_country(enhanced(spark, tables_dir))
 
 
 def approx_daily_active_gamers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-estimated distinct gamers per UTC calendar day."""
     return reports.approx_daily_active_gamers(enhanced(spark, tables_dir))
 
 
 def gamer_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gamer: events, first and last event time, zones seen and most frequent label."""
     return reports.gamer_activity_summary(enhanced(spark, tables_dir))
 
 
 def gamers_in_many_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gamers seen in two or more time zones, with the sorted zone list."""
     return reports.gamers_in_many_zones(enhanced(spark, tables_dir))
 
 

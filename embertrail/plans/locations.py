@@ -19,6 +19,7 @@ PROBE_ADDRESS = "100.41.16.160"
 
 
 def locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address-range table of ``tables_dir``."""
     return read_table(spark, tables_dir, LOCATIONS_TABLE)
 
 

@@ -37,10 +37,12 @@ RECORDS_PER_FILE = 10
 
 
 def staged_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged-files table of ``tables_dir``."""
     return read_table(spark, tables_dir, STAGED_FILES_TABLE)
 
 
 def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loader's history of ``tables_dir``."""
     return read_table(spark, tables_dir, LOAD_HISTORY_TABLE)
 
 

@@ -101,6 +101,7 @@ def gunzip(body: Column) -> Column:
 
 
 def is_gzip_name(name: Column) -> Column:
+    """True for names the reader gunzips (ending in ``.gz``)."""
     return name.endswith(".gz")
 
 
