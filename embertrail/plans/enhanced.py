@@ -25,6 +25,7 @@ from embertrail.sources.tables import (
     LOCATIONS_TABLE,
     LOG_TABLES,
     STAGED_FILES_TABLE,
+    clustered_by_event_time,
     copy_table,
     read_table,
     replace_table,
@@ -194,7 +195,7 @@ def build_enhanced_logs(
     time_of_day_lookup(spark).write.mode("overwrite").parquet(f"{work}/time_of_day_lu")
     tod = spark.read.parquet(f"{work}/time_of_day_lu")
     rows = enrich(current_view(spark, tables_dir), read_table(spark, tables_dir, LOCATIONS_TABLE), tod)
-    rows.write.mode("overwrite").parquet(target)
+    clustered_by_event_time(rows).write.mode("overwrite").parquet(target)
     return register_table(spark, name, target)
 
 
@@ -210,7 +211,7 @@ def truncate_reload_enhanced(spark: SparkSession, tables_dir: str, work_dir: str
     """Empty the enriched table, keeping its schema, and refill it from the enrichment."""
     _, target = _working_copy(spark, tables_dir, "truncate_reload_enhanced", work_dir)
     columns = truncate_table(spark, target).columns
-    _enrich_current(spark, tables_dir).toDF(*columns).write.mode("append").parquet(target)
+    clustered_by_event_time(_enrich_current(spark, tables_dir).toDF(*columns)).write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
 

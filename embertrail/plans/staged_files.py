@@ -26,6 +26,7 @@ from embertrail.sources.tables import (
     LOCATIONS_TABLE,
     RAW_TABLE,
     STAGED_FILES_TABLE,
+    clustered_by_event_time,
     copy_table,
     read_table,
     table_path,
@@ -156,7 +157,7 @@ def load_and_build_enhanced(
         read_table(spark, tables_dir, LOCATIONS_TABLE),
         spark.read.parquet(f"{work}/time_of_day_lu"),
     )
-    rows.write.mode("errorifexists").parquet(f"{work}/{ENHANCED_TABLE}")
+    clustered_by_event_time(rows).write.mode("errorifexists").parquet(f"{work}/{ENHANCED_TABLE}")
     return spark.read.parquet(f"{work}/{ENHANCED_TABLE}")
 
 

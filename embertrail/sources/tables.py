@@ -37,6 +37,15 @@ ENHANCED_COLUMNS = (
 EVENT_KEY = ("gamer_name", "game_event_utc", "game_event_name")
 
 
+def clustered_by_event_time(df: DataFrame) -> DataFrame:
+    """Sort rows by event time within each partition before writing (no shuffle).
+
+    Parquet then keeps tight event-time ranges per row group, so merges that
+    probe a batch's time range skip most of the table.
+    """
+    return df.sortWithinPartitions("game_event_utc")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
