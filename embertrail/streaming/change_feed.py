@@ -153,3 +153,22 @@ def change_feed_merge(
         default_offset=offset,
     )
     return enhanced_rows(target, spark)
+
+
+# --- change feed over the streamed typed table ---------------------------------
+
+
+def typed_changes(spark: SparkSession, typed_path: str, after_batch: int) -> DataFrame:
+    """Typed rows ingested in batches after ``after_batch``; the batch filter prunes partitions.
+
+    The streaming ingest writes one ``ingest_batch=<id>`` partition per
+    micro-batch, so a consumer keeps the last batch id it merged as its
+    offset and reads only newer partitions - no file is parsed again.
+    """
+    return spark.read.parquet(typed_path).where(F.col("ingest_batch") > F.lit(after_batch))
+
+
+def latest_batch(spark: SparkSession, typed_path: str) -> int | None:
+    """The newest ingest batch id in the typed table, or None when it is empty."""
+    row = spark.read.parquet(typed_path).agg(F.max("ingest_batch").alias("b")).first()
+    return row["b"]

@@ -106,3 +106,22 @@ def test_feed_is_independent_of_session_zone(spark, work):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert seen == [["a.json"]] * 3
+
+
+def test_typed_changes_read_only_newer_batches(spark, work):
+    from embertrail.streaming.file_ingest import ingest_batch
+
+    typed, rejects = f"{work}/typed", f"{work}/rejects"
+    first = staged(spark, [("a.json", dt.datetime(2025, 3, 2, tzinfo=UTC), json.dumps([record("a", "1.0.0.1")]).encode())])
+    second = staged(spark, [
+        ("b.json", dt.datetime(2025, 3, 3, tzinfo=UTC), json.dumps([record("b", "1.0.0.2"), record("c", "1.0.0.3")]).encode()),
+        ("bad.json", dt.datetime(2025, 3, 3, tzinfo=UTC), b"[1,"),
+    ])
+    ingest_batch(first, 0, typed, rejects)
+    ingest_batch(second, 1, typed, rejects)
+    ingest_batch(second, 1, typed, rejects)  # a replayed batch rewrites its own partition
+    assert cf.latest_batch(spark, typed) == 1
+    changes = cf.typed_changes(spark, typed, after_batch=0)
+    assert sorted(r.user_login for r in changes.collect()) == ["b", "c"]
+    assert "PartitionFilters: [isnotnull(ingest_batch" in changes._jdf.queryExecution().executedPlan().toString()
+    assert spark.read.parquet(rejects).select("file_name").collect()[0].file_name == "bad.json"
