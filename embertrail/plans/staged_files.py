@@ -178,14 +178,23 @@ def layer_count_reconcile(spark: SparkSession, tables_dir: str, per_file: int =
         *[expr.alias(name) for name, expr in staging.typed_fields(F.col("record")).items()],
     )
     counted = with_enriched_count(typed, read_table(spark, tables_dir, LOCATIONS_TABLE))
+    none = F.lit(None).cast("bigint")
     layers = counted.agg(
+        none.alias("file_count"),
         F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
         F.count(F.when(F.col("__current"), 1)).cast("bigint").alias("view_rows"),
-        F.coalesce(F.sum(F.when(F.col("__current"), F.col("enriched_rows"))), F.lit(0)).cast("bigint").alias("enriched_rows"),
-        F.lit(1).alias("__one"),
+        F.sum(F.when(F.col("__current"), F.col("enriched_rows"))).cast("bigint").alias("enriched_rows"),
+    )
+    file_count = files.agg(
+        F.count(F.lit(1)).cast("bigint").alias("file_count"),
+        none.alias("raw_rows"),
+        none.alias("view_rows"),
+        none.alias("enriched_rows"),
+    )
+    names = ["file_count", "raw_rows", "view_rows", "enriched_rows"]
+    totals = file_count.unionByName(layers).agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names]
     )
-    file_count = files.agg(F.count(F.lit(1)).cast("bigint").alias("file_count"), F.lit(1).alias("__one"))
-    totals = file_count.join(layers, "__one")
     expected = F.col("file_count") * F.lit(per_file)
     return totals.select(
         "file_count",
