@@ -35,10 +35,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {_CONF_KEY} to a shared folder; jobs write their tables there"
         )
-    root = tempfile.mkdtemp(prefix="embertrail-")
-    spark.conf.set(_CONF_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="embertrail-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
