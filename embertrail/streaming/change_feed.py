@@ -100,15 +100,15 @@ def merge_pending(
     offset_path: str,
     staging_dir: str,
     default_offset: dt.datetime = DEFAULT_OFFSET,
-) -> bool:
+) -> dt.datetime | None:
     """Enrich the pending rows, merge new keys into ``target`` and advance the offset.
 
-    Returns False, touching nothing, when no row is pending.
+    Returns the new offset, or None - touching nothing - when no row is pending.
     """
     offset = read_offset(spark, offset_path, default_offset)
     newest = files.where(F.col("last_modified") > F.lit(offset)).agg(F.max("last_modified").alias("m")).first()["m"]
     if newest is None:
-        return False
+        return None
     newest = as_utc(newest)
     batch_id = int((newest - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
     staged = f"{staging_dir}/pending_{batch_id}"
@@ -116,11 +116,11 @@ def merge_pending(
     rows = spark.read.parquet(staged)
     count, time_range = batch_bounds(rows)
     if count == 0:
-        return False
+        return None
     enriched = enrich(rows, locations, time_of_day_lookup(spark))
     merge_batch(spark, enriched, target, batch_id, source_rows=count, time_range=time_range)
     write_offset(spark, offset_path, newest)
-    return True
+    return newest
 
 
 # --- jobs over a tables directory ---------------------------------------------

@@ -66,11 +66,11 @@ def test_merge_consumes_and_skips_empty_runs(spark, work):
         ("a.json", dt.datetime(2025, 3, 2, tzinfo=UTC), json.dumps([record("a", "1.0.0.1"), record("z", "9.9.9.9")]).encode()),
         ("b.json", dt.datetime(2025, 3, 3, tzinfo=UTC), json.dumps([record("b", "1.0.0.2"), record(None, "1.0.0.3")]).encode()),
     ])
-    assert cf.merge_pending(spark, files, locations(spark), target, offset_path, f"{work}/staging") is True
+    assert cf.merge_pending(spark, files, locations(spark), target, offset_path, f"{work}/staging") == dt.datetime(2025, 3, 3, tzinfo=UTC)
     merged = cf.enhanced_rows(target, spark)
     assert sorted(str(r.gamer_name) for r in merged.collect()) == ["None", "a", "b"]
     assert read_offset(spark, offset_path, cf.DEFAULT_OFFSET) == dt.datetime(2025, 3, 3, tzinfo=UTC)
-    assert cf.merge_pending(spark, files, locations(spark), target, offset_path, f"{work}/staging") is False
+    assert cf.merge_pending(spark, files, locations(spark), target, offset_path, f"{work}/staging") is None
     assert cf.enhanced_rows(target, spark).count() == 3
 
 
