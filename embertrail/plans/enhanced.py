@@ -1,6 +1,6 @@
 """Jobs over the enriched table: reads, reports, local time, and table changes.
 
-Jobs that change the enriched table work on a copy under a fresh run
+Jobs that change the enriched table write their result under a fresh run
 directory in the shared folder (``spark.checkpoint.dir``), so the given
 table is never modified, and return the changed table read back.
 """
@@ -28,7 +28,6 @@ from embertrail.sources.tables import (
     clustered_by_event_time,
     copy_table,
     read_table,
-    replace_table,
     table_path,
     truncate_table,
 )
@@ -244,28 +243,40 @@ def merge_insert_missing(
     return spark.read.parquet(target)
 
 
+def _rewrite(spark: SparkSession, tables_dir: str, label: str, work_dir: str | None, change) -> DataFrame:
+    """Write ``change(enriched table)`` as the job's enriched table and return it.
+
+    The given table is only read, so the result is written once; changing a
+    table in place goes through :func:`replace_table` (staged, then swapped).
+    """
+    work = work_dir or new_run_dir(spark, label)
+    target = f"{work}/{ENHANCED_TABLE}"
+    change(enhanced(spark, tables_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def merge_update_matched(
     spark: SparkSession, tables_dir: str, new_ip: str = PROBE_NEW_IP, work_dir: str | None = None
 ) -> DataFrame:
     """Set ip_address to ``new_ip`` on enriched rows whose key matches a current-feed row."""
-    work, target = _working_copy(spark, tables_dir, "merge_update_matched", work_dir)
     keys = reports.view_event_keys(current_view(spark, tables_dir))
-    updated = merge.update_matched(spark.read.parquet(target), keys, "ip_address", F.lit(new_ip))
-    return replace_table(spark, updated, target, f"{work}/_staging_{ENHANCED_TABLE}")
+    return _rewrite(
+        spark, tables_dir, "merge_update_matched", work_dir,
+        lambda table: merge.update_matched(table, keys, "ip_address", F.lit(new_ip)),
+    )
 
 
 def delete_where(spark: SparkSession, tables_dir: str, name: str = PROBE_LOGIN, work_dir: str | None = None) -> DataFrame:
     """Remove the rows of one gamer from the enriched table."""
-    work, target = _working_copy(spark, tables_dir, "delete_where", work_dir)
-    kept = merge.delete_where(spark.read.parquet(target), F.col("gamer_name") == F.lit(name))
-    return replace_table(spark, kept, target, f"{work}/_staging_{ENHANCED_TABLE}")
+    return _rewrite(
+        spark, tables_dir, "delete_where", work_dir,
+        lambda table: merge.delete_where(table, F.col("gamer_name") == F.lit(name)),
+    )
 
 
 def dedupe_enhanced_keys(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep one row per event key in the enriched table."""
-    work, target = _working_copy(spark, tables_dir, "dedupe_enhanced_keys", work_dir)
-    deduped = merge.dedupe_by_key(spark.read.parquet(target))
-    return replace_table(spark, deduped, target, f"{work}/_staging_{ENHANCED_TABLE}")
+    return _rewrite(spark, tables_dir, "dedupe_enhanced_keys", work_dir, merge.dedupe_by_key)
 
 
 # --- DuckDB reference SQL over the same tables (views named as the tables) ---
