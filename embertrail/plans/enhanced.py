@@ -27,9 +27,9 @@ from embertrail.sources.tables import (
     STAGED_FILES_TABLE,
     clustered_by_event_time,
     copy_table,
+    empty_table_like,
     read_table,
     table_path,
-    truncate_table,
 )
 from embertrail.workspace import new_run_dir
 
@@ -191,10 +191,10 @@ def build_enhanced_logs(
     """Type, filter and enrich the raw table; write it as the enriched table and register it."""
     work = work_dir or new_run_dir(spark, "build_enhanced_logs")
     target = f"{work}/{ENHANCED_TABLE}"
-    time_of_day_lookup(spark).write.mode("overwrite").parquet(f"{work}/time_of_day_lu")
+    time_of_day_lookup(spark).write.mode("errorifexists").parquet(f"{work}/time_of_day_lu")
     tod = spark.read.parquet(f"{work}/time_of_day_lu")
     rows = enrich(current_view(spark, tables_dir), read_table(spark, tables_dir, LOCATIONS_TABLE), tod)
-    clustered_by_event_time(rows).write.mode("overwrite").parquet(target)
+    clustered_by_event_time(rows).write.mode("errorifexists").parquet(target)
     return register_table(spark, name, target)
 
 
@@ -207,9 +207,14 @@ def append_enhanced_rerun(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 def truncate_reload_enhanced(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Empty the enriched table, keeping its schema, and refill it from the enrichment."""
-    _, target = _working_copy(spark, tables_dir, "truncate_reload_enhanced", work_dir)
-    columns = truncate_table(spark, target).columns
+    """Empty the enriched table, keeping its schema, and refill it from the enrichment.
+
+    The emptied table is a new table with the old one's columns and types;
+    the old rows are never copied into it.
+    """
+    work = work_dir or new_run_dir(spark, "truncate_reload_enhanced")
+    target = f"{work}/{ENHANCED_TABLE}"
+    columns = empty_table_like(spark, table_path(tables_dir, ENHANCED_TABLE), target).columns
     clustered_by_event_time(_enrich_current(spark, tables_dir).toDF(*columns)).write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
@@ -247,7 +252,7 @@ def _rewrite(spark: SparkSession, tables_dir: str, label: str, work_dir: str | N
     """Write ``change(enriched table)`` as the job's enriched table and return it.
 
     The given table is only read, so the result is written once; changing a
-    table in place goes through :func:`replace_table` (staged, then swapped).
+    result is written once as a new table.
     """
     work = work_dir or new_run_dir(spark, label)
     target = f"{work}/{ENHANCED_TABLE}"

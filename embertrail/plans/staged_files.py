@@ -151,7 +151,7 @@ def load_and_build_enhanced(
     loading.copy_into_raw(
         staged_files(spark, tables_dir), raw_path, f"{work}/{LOAD_HISTORY_TABLE}", f"{work}/_staging_load", clock or _now()
     )
-    time_of_day_lookup(spark).write.mode("overwrite").parquet(f"{work}/time_of_day_lu")
+    time_of_day_lookup(spark).write.mode("errorifexists").parquet(f"{work}/time_of_day_lu")
     rows = enrich(
         view_logs_current(spark.read.parquet(raw_path)),
         read_table(spark, tables_dir, LOCATIONS_TABLE),

@@ -1,13 +1,14 @@
 """Named Parquet tables in a directory, and the writes jobs make to them.
 
 A tables directory holds one ``<name>.parquet`` (file or folder) per table.
-Tables are plain Parquet, so in-place changes are expressed as a new table
-version: the result is written to a staging path first (which also cuts the
-lineage and makes the result durable) and then copied over the target.
+Tables are plain Parquet.  Jobs never overwrite or delete an existing path:
+a changed table is written as a new table, and per-batch outputs are
+written once, so a replayed batch finds and reuses its first attempt.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLE = "game_logs"
@@ -70,20 +71,31 @@ def copy_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, target: str, staging: str) -> DataFrame:
-    """Replace the contents of the table at ``target`` by ``df``; schema taken from ``df``.
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
 
-    ``df`` may read ``target`` itself: it is materialised at ``staging`` before
-    the target is overwritten, so a failure during the overwrite can be
-    repaired from the staged copy.
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed it there.
+
+    Replayed batches reuse what their first attempt wrote instead of writing
+    again, and nothing existing is ever overwritten: a half-written folder
+    from a crashed attempt makes the write fail rather than be replaced.
+    Returns True when this call wrote.
     """
-    df.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    if committed(df.sparkSession, path):
+        return False
+    df.write.mode("errorifexists").parquet(path)
+    return True
 
 
-def truncate_table(spark: SparkSession, target: str) -> DataFrame:
-    """Remove every row of the table at ``target``, keeping its schema."""
-    schema = spark.read.parquet(target).schema
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
+def empty_table_like(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Create an empty table at ``target`` with the columns and types of the table at ``source``."""
+    schema = spark.read.parquet(source).schema
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

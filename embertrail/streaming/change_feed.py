@@ -9,9 +9,9 @@ and only new files are parsed.
 
 A merge stages the pending rows once, inserts the enriched rows whose event
 key is new into the target, and only then stores the new offset.  The
-target is partitioned by ``load_batch``, and a batch always rewrites its own
-partition, checking keys against the other partitions only: replaying a
-batch after a crash rewrites the same rows instead of adding them twice.
+target is partitioned by ``load_batch``; a batch writes its own partition
+once, checking keys against the other partitions only, so replaying a batch
+after a crash finds its committed partition and adds nothing twice.
 """
 
 from __future__ import annotations
@@ -26,7 +26,15 @@ from embertrail.functions.localtime import time_of_day_lookup
 from embertrail.operators import merge
 from embertrail.operators.enrich import enrich
 from embertrail.sources import staging
-from embertrail.sources.tables import ENHANCED_COLUMNS, ENHANCED_TABLE, LOCATIONS_TABLE, STAGED_FILES_TABLE, read_table, table_path
+from embertrail.sources.tables import (
+    ENHANCED_COLUMNS,
+    ENHANCED_TABLE,
+    LOCATIONS_TABLE,
+    STAGED_FILES_TABLE,
+    read_table,
+    table_path,
+    write_once,
+)
 from embertrail.streaming.offsets import as_utc, read_offset, write_offset
 from embertrail.workspace import new_run_dir
 
@@ -80,8 +88,8 @@ def merge_batch(
 ) -> None:
     """Insert source rows with new event keys into ``target`` as partition ``batch_id``.
 
-    Keys are checked against every other partition; rerunning the same
-    batch rewrites its partition with the same rows.  ``source_rows`` (the
+    Keys are checked against every other partition; a rerun of a batch whose
+    partition is already committed adds nothing.  ``source_rows`` (the
     typed rows the source was enriched from) and ``time_range`` let a small
     batch probe the target without shuffling it.
     """
@@ -89,7 +97,7 @@ def merge_batch(
     new_rows = merge.insert_shape(
         merge.rows_to_insert(source, existing, source_key_bound=source_rows, time_range=time_range), insert_columns
     )
-    new_rows.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+    write_once(new_rows, f"{target}/{BATCH_COLUMN}={batch_id}")
 
 
 def merge_pending(
@@ -112,7 +120,7 @@ def merge_pending(
     newest = as_utc(newest)
     batch_id = int((newest - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
     staged = f"{staging_dir}/pending_{batch_id}"
-    pending_rows(files, offset).write.mode("overwrite").parquet(staged)
+    write_once(pending_rows(files, offset), staged)
     rows = spark.read.parquet(staged)
     count, time_range = batch_bounds(rows)
     if count == 0:

@@ -8,9 +8,9 @@ parsed once and written with ``foreachBatch``:
   ``<typed>/ingest_batch=<id>``,
 * rejected files with their reason to ``<rejects>/ingest_batch=<id>``.
 
-A batch always overwrites its own partitions, so a batch replayed after a
-crash (the checkpoint commits only after ``foreachBatch`` returns) leaves
-the same rows rather than duplicates.  Stopping the query pauses the ingest;
+Each partition is written once: a batch replayed after a crash (the
+checkpoint commits only after ``foreachBatch`` returns) finds its committed
+partitions and reuses them rather than adding duplicates.  Stopping the query pauses the ingest;
 starting it again with the same checkpoint resumes where it stopped.  A file
 already processed is never read again, even when rewritten under its name.
 """
@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from embertrail.sources import staging
 from embertrail.sources.staging import TYPED_COLUMNS
+from embertrail.sources.tables import write_once
 
 BATCH_COLUMN = "ingest_batch"
 
@@ -73,8 +74,8 @@ def ingest_batch(
     try:
         records = staging.file_records(parsed).drop("last_modified")
         typed = staging.typed_records(records, F.lit(load_time).cast("timestamp"))
-        typed.write.mode("overwrite").parquet(f"{typed_path}/{BATCH_COLUMN}={batch_id}")
-        staging.rejected_files(parsed).write.mode("overwrite").parquet(f"{rejects_path}/{BATCH_COLUMN}={batch_id}")
+        write_once(typed, f"{typed_path}/{BATCH_COLUMN}={batch_id}")
+        write_once(staging.rejected_files(parsed), f"{rejects_path}/{BATCH_COLUMN}={batch_id}")
     finally:
         parsed.unpersist()
     return spark.read.parquet(f"{typed_path}/{BATCH_COLUMN}={batch_id}")

@@ -1,4 +1,8 @@
-"""A consumer's offset, kept as a one-row table in the shared folder."""
+"""A consumer's offset, kept as an append-only log in the shared folder.
+
+Each advance appends one row; the offset is the greatest row.  Nothing is
+ever overwritten, and a crash mid-append leaves the previous offset valid.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,16 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def read_offset(spark: SparkSession, path: str, default: dt.datetime) -> dt.datetime:
     """The stored offset instant, or ``default`` when none was stored yet."""
     try:
-        rows = spark.read.parquet(path).select("offset").collect()
+        latest = spark.read.parquet(path).agg(F.max("offset").alias("offset")).first()["offset"]
     except AnalysisException:
         return default
-    if not rows or rows[0]["offset"] is None:
-        return default
-    return as_utc(rows[0]["offset"])
+    return default if latest is None else as_utc(latest)
 
 
 def as_utc(value: dt.datetime) -> dt.datetime:
@@ -25,5 +28,5 @@ def as_utc(value: dt.datetime) -> dt.datetime:
 
 
 def write_offset(spark: SparkSession, path: str, value: dt.datetime) -> None:
-    """Store ``value`` as the consumer's offset, replacing the previous one."""
-    spark.createDataFrame([(value,)], "offset timestamp").coalesce(1).write.mode("overwrite").parquet(path)
+    """Record ``value`` as the consumer's new offset."""
+    spark.createDataFrame([(value,)], "offset timestamp").coalesce(1).write.mode("append").parquet(path)

@@ -119,7 +119,7 @@ def test_typed_changes_read_only_newer_batches(spark, work):
     ])
     ingest_batch(first, 0, typed, rejects)
     ingest_batch(second, 1, typed, rejects)
-    ingest_batch(second, 1, typed, rejects)  # a replayed batch rewrites its own partition
+    ingest_batch(second, 1, typed, rejects)  # a replayed batch reuses its committed partition
     assert cf.latest_batch(spark, typed) == 1
     changes = cf.typed_changes(spark, typed, after_batch=0)
     assert sorted(r.user_login for r in changes.collect()) == ["b", "c"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from embertrail.functions.json_search import split_by_search, text_in_json
 from embertrail.operators import merge
 from embertrail.plans.enhanced import merge_into_enhanced
-from embertrail.sources.tables import ENHANCED_COLUMNS, replace_table
+from embertrail.sources.tables import ENHANCED_COLUMNS
 
 ENH_SCHEMA = (
     "ip_address string, gamer_name string, game_event_name string, game_event_utc timestamp_ntz, city string, "
@@ -80,10 +80,10 @@ def test_dedupe_by_key_null_safe(spark, work):
     out = merge.dedupe_by_key(t)
     assert out.count() == 3
     assert out.columns[:3] == ["gamer_name", "game_event_utc", "game_event_name"]
-    path = f"{work}/t"
+    path, deduped = f"{work}/t", f"{work}/t_deduped"
     t.write.parquet(path)
-    replaced = replace_table(spark, merge.dedupe_by_key(spark.read.parquet(path)), path, f"{work}/staging")
-    assert replaced.count() == 3
+    merge.dedupe_by_key(spark.read.parquet(path)).write.parquet(deduped)
+    assert spark.read.parquet(deduped).count() == 3
 
 
 @pytest.mark.parametrize(
@@ -136,8 +136,8 @@ def test_fake_event_round_trip(spark, work, tiny):
     merge_into_enhanced(spark, enrich(view_logs_current(spark.read.parquet(raw)), locations), target, null_safe=True)
     assert spark.read.parquet(target).count() == after_merge + 1
     kept = merge.delete_where(spark.read.parquet(target), F.col("gamer_name") == "fake user")
-    replaced = replace_table(spark, kept, target, f"{work}/staging")
-    assert replaced.count() == after_merge >= before
+    kept.write.parquet(f"{work}/enh_after_delete")
+    assert spark.read.parquet(f"{work}/enh_after_delete").count() == after_merge >= before
 
 
 @pytest.mark.parametrize("null_safe", [False, True])

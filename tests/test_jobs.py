@@ -13,7 +13,8 @@ from embertrail.operators import merge
 from embertrail.operators.enrich import enrich
 from embertrail.operators.views import view_logs_current
 from embertrail.plans import enhanced, staged_files
-from embertrail.sources.tables import ENHANCED_COLUMNS, copy_table, replace_table
+from embertrail.plans.enhanced import merge_into_enhanced
+from embertrail.sources.tables import ENHANCED_COLUMNS, copy_table
 
 UTC = dt.timezone.utc
 LOC_SCHEMA = (
@@ -68,11 +69,15 @@ def test_snapshot_survives_later_changes(spark, work, tiny):
     copy_table(spark, f"{tiny}/logs_enhanced.parquet", original)
     snapshot = copy_table(spark, original, backup)
     want = Counter(tuple(r) for r in snapshot.collect())
+    # Later changes to the original: a merge appends to it, an update writes a new version of it.
+    source = spark.read.parquet(original).withColumn("gamer_name", F.lit(None).cast("string"))
+    merge_into_enhanced(spark, source, original)
     keys = spark.read.parquet(original).select("gamer_name", "game_event_utc", "game_event_name").limit(5)
-    changed = merge.update_matched(spark.read.parquet(original), keys, "ip_address", F.lit("updated by test merge"))
-    after = replace_table(spark, changed, original, f"{work}/staging")
-    assert after.where(F.col("ip_address") == "updated by test merge").count() >= 5
-    assert after.count() == sum(want.values())
+    merge.update_matched(spark.read.parquet(original), keys, "ip_address", F.lit("updated by test merge")).write.parquet(
+        f"{work}/enh_v2"
+    )
+    assert spark.read.parquet(original).count() == 2 * sum(want.values())
+    assert spark.read.parquet(f"{work}/enh_v2").where(F.col("ip_address") == "updated by test merge").count() >= 5
     assert Counter(tuple(r) for r in spark.read.parquet(backup).collect()) == want
 
 
