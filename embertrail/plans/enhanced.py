@@ -284,7 +284,7 @@ def dedupe_enhanced_keys(spark: SparkSession, tables_dir: str, work_dir: str | N
     return _rewrite(spark, tables_dir, "dedupe_enhanced_keys", work_dir, merge.dedupe_by_key)
 
 
-# --- DuckDB reference SQL over the same tables (views named as the tables) ---
+# --- DuckDB SQL stating each job's result, over views named as the tables ---
 
 _ENHANCED_LIST = ", ".join(ENHANCED_COLUMNS)
 

@@ -89,7 +89,7 @@ def ranges_crossing_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.ranges_crossing_buckets(locations(spark, tables_dir))
 
 
-# --- DuckDB reference SQL over the same tables (views named as the tables) ---
+# --- DuckDB SQL stating each job's result, over views named as the tables ---
 
 _OCTET_SQL = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
 

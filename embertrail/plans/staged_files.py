@@ -316,7 +316,7 @@ def periodic_load_then_merge(
     return spark.read.parquet(target)
 
 
-# --- DuckDB reference SQL over the same tables (views named as the tables) ---
+# --- DuckDB SQL stating each job's result, over views named as the tables ---
 
 # Every staged file with stored size and modification time.
 STAGE_LIST_FILES_SQL = "SELECT file_name, octet_length(body) AS size, last_modified FROM log_files"
