@@ -165,11 +165,13 @@ def ingest_status(
 ) -> DataFrame:
     """Live state of a file ingest, from the stage listing, its output tables and the query.
 
-    One row: ``state`` (running or paused), files landed, ingested, rejected,
+    One row: ``state`` (running, paused, or failed with the stream's error
+    as ``last_error``), files landed, ingested, rejected,
     queued (landed but not yet processed) and in flight (in the running
     trigger), the last batch id and load time, and the last rejection.
     """
     running = query is not None and query.isActive
+    failure = None if query is None or running else query.exception()
     in_flight = 0
     if running and query.status.get("isTriggerActive"):
         in_flight = int((query.lastProgress or {}).get("numInputRows", 0) or 0)
@@ -187,8 +189,10 @@ def ingest_status(
         .select(F.concat_ws(": ", "file_name", "reason").alias("e"))
         .first()
     )
+    state = "running" if running else ("failed" if failure is not None else "paused")
+    last_error = str(failure) if failure is not None else (error["e"] if error else None)
     row = (
-        "running" if running else "paused",
+        state,
         landed.count(),
         ingested.count(),
         rejected.count(),
@@ -196,7 +200,7 @@ def ingest_status(
         in_flight,
         last["b"],
         last["t"],
-        error["e"] if error else None,
+        last_error,
     )
     schema = (
         "state string, files_landed bigint, files_ingested bigint, files_rejected bigint, files_queued bigint, "

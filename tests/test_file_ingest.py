@@ -51,3 +51,20 @@ def test_pause_resume_and_live_status(spark, work):
     assert logins == ["a_0", "a_1", "a_2", "b_0", "b_1", "c_0", "c_1", "c_2", "c_3"]
     positions = sorted((r.log_file_name, r.log_file_row_id) for r in ingest.typed_rows().collect())
     assert positions[:3] == [("feed/a.json", 1), ("feed/a.json", 2), ("feed/a.json", 3)]
+
+
+def test_failed_stream_is_reported(spark, work):
+    stage = os.path.join(work, "stage")
+    land(stage, "feed/a.json", records("a", 2), 1_735_700_000)
+
+    def broken_merge(rows, batch_id):
+        raise ValueError("merge target unavailable")
+
+    ingest = FileIngest(spark, stage, f"{work}/typed", f"{work}/rejects", f"{work}/ckpt", after_batch=broken_merge)
+    try:
+        ingest.run_available()
+    except Exception:
+        pass
+    status = ingest.status().first()
+    assert status.state == "failed"
+    assert "merge target unavailable" in status.last_error
