@@ -17,31 +17,19 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64
 
+from embertrail.llm.pretokens import PATTERN, Run, WordIds, runs
 from embertrail.llm.texts import slices
 from embertrail.sources.tables import read_table
 
-# The split pattern published with the vocabulary; \p{White_Space} is what its library takes \s for.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPLIT = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
-
-# Text bytes whose distinct words are sent together.
-RUN_BYTES = 32 << 20
-
 _COLUMNS = "run bigint, part int, doc_ids array<bigint>, sizes array<bigint>, payload binary"
 
 
-def split_words(text: str) -> list[str]:
-    """The pre-tokens of a text in order; together they are the text."""
-    return _SPLIT.findall(text)
-
-
 class Vocabulary:
     """Ranks of byte strings, as read from a ``.tiktoken`` file."""
 
@@ -96,28 +84,25 @@ def _ordered(words: dict[str, int], shards: int) -> list[list[str]]:
     return dealt
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, dict[str, int]]]:
-    """Runs of documents with an id made from their texts, and numbers for their distinct words."""
-    for run in slices(batches, limit=RUN_BYTES):
-        digest, words = xxh3_64(), {}
-        for part in slices([run]):
-            for text in part.column("text").to_pylist():
-                digest.update(str(len(text)) + ":" + text)
-                words.update(dict.fromkeys(split_words(text)))
-        for number, word in enumerate(words):
-            words[word] = number
-        yield digest.intdigest() - (1 << 63), run, words
+def _run_id(run: Run) -> int:
+    """An id made from the run's documents, the same on every scan."""
+    digest = xxh3_64()
+    for _, sizes, at in run.parts:
+        digest.update(sizes.tobytes())
+        digest.update(at.tobytes())
+    digest.update("\0".join(run.words))
+    return digest.intdigest() - (1 << 63)
 
 
 def _word_lists(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for run, _, words in _runs(batches):
-        rows = []
-        for shard, part in enumerate(_ordered(words, shards)):
+    for run in runs(batches):
+        rows, run_id = [], _run_id(run)
+        for shard, part in enumerate(_ordered(run.words, shards)):
             if part:
                 coded = [word.encode() for word in part]
                 lengths = np.fromiter(map(len, coded), np.uint32, len(coded)).tobytes()
                 payload = zstandard.compress(lengths + b"".join(coded), 3)
-                rows.append({"run": run, "part": shard, "sizes": [len(part)], "payload": payload})
+                rows.append({"run": run_id, "part": shard, "sizes": [len(part)], "payload": payload})
         yield _batch(rows)
 
 
@@ -156,38 +141,31 @@ def _encoded_lists(batches: Iterator[pa.RecordBatch], encode: Callable[[str], li
 
 def _positions(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """For each run, the number of the word at every position, a few documents to a row."""
-    for run, docs, words in _runs(batches):
-        for number, word in enumerate(word for part in _ordered(words, shards) for word in part):
-            words[word] = number
-        for k, part in enumerate(slices([docs])):
-            split = [split_words(text) for text in part.column("text").to_pylist()]
-            sizes = [len(found) for found in split]
-            at = np.fromiter((words[word] for found in split for word in found), np.uint32, sum(sizes))
-            ids = part.column("doc_id").to_pylist()
-            yield _batch([{"run": run, "part": shards + k, "doc_ids": ids, "sizes": sizes, "payload": _pack(at)}])
+    for run in runs(batches):
+        run_id, order = _run_id(run), np.empty(len(run.words), np.uint32)
+        for number, word in enumerate(word for part in _ordered(run.words, shards) for word in part):
+            order[run.words[word]] = number
+        for k, (part, sizes, at) in enumerate(run.parts):
+            row = {"run": run_id, "part": shards + k, "doc_ids": part.column("doc_id").to_pylist()}
+            yield _batch([row | {"sizes": sizes.tolist(), "payload": _pack(order[at])}])
 
 
 def _assembled(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Put the ids of each run's words in place; a run's word lists come before its documents."""
-    current, parts = None, {}
-    lengths = starts = flat = None
+    current, lists, words = None, {}, None
     for batch in batches:
         for row in batch.to_pylist():
             if row["run"] != current:
-                current, parts, lengths = row["run"], {}, None
+                current, lists, words = row["run"], {}, None
             if row["part"] < shards:
-                parts[row["part"]] = (row["sizes"][0], _unpack(row["payload"]))
+                lists[row["part"]] = (row["sizes"][0], _unpack(row["payload"]))
                 continue
-            if lengths is None:
-                lists = [parts[k] for k in sorted(parts)]
-                lengths = np.concatenate([np.empty(0, np.int64), *(ids[:count] for count, ids in lists)]).astype(np.int64)
-                flat = np.concatenate([np.empty(0, np.uint32), *(ids[count:] for count, ids in lists)])
-                starts = np.cumsum(lengths) - lengths
-            words = _unpack(row["payload"])
-            size = lengths[words]
-            ends = np.cumsum(size)
-            tokens = flat[np.arange(int(size.sum())) + np.repeat(starts[words] - ends + size, size)]
-            bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])]
+            if words is None:
+                parts = [lists[k] for k in sorted(lists)]
+                none = np.empty(0, np.uint32)
+                lengths = np.concatenate([none, *(ids[:count] for count, ids in parts)])
+                words = WordIds(lengths, np.concatenate([none, *(ids[count:] for count, ids in parts)]))
+            tokens, bounds = words.place(_unpack(row["payload"]), np.array(row["sizes"], np.int64))
             packed = tokens.astype("<u4").tobytes()
             found = [packed[4 * a : 4 * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
