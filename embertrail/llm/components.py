@@ -15,7 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     node's neighbours on the smallest node near it, first the larger
     neighbours, then the smaller ones; links stay at most as many as before
     and trees flatten in a logarithmic number of rounds.  Each round is
-    written, so lineage does not grow.
+    written, so lineage does not grow.  The nodes' roots are written too:
+    their join with the links then shuffles both sides or neither, and the
+    links of a node with very many neighbours can be split.
     """
     tree = _written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b"))
     before = None
@@ -37,11 +39,11 @@ def _state(links: DataFrame) -> tuple:
 
 def _hang_larger(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+    least = settle(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")), "roots")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
 
 
 def _hang_smaller(links: DataFrame) -> DataFrame:
-    least = links.groupBy("a").agg(F.min("b").alias("root"))
+    least = settle(links.groupBy("a").agg(F.min("b").alias("root")), "roots")
     hung = links.join(least, "a").where("b > root").select(F.col("b").alias("a"), F.col("root").alias("b"))
     return hung.unionByName(least.select("a", F.col("root").alias("b")))
