@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from embertrail.llm import kneser_ney
 from embertrail.llm.texts import settle
+from embertrail.operators.sizing import broadcast_if_small
 from embertrail.sources.tables import read_table
 
 QUANTILES = (0.005, 0.995)
@@ -38,7 +39,8 @@ def rate(docs: DataFrame, trusted: DataFrame, quantiles: tuple[float, float] = Q
     kept.  Null and empty texts are not kept.
     """
     ids = settle(trusted.select("doc_id").distinct(), "trusted")
-    scored = settle(perplexities(docs, train(docs.join(ids, "doc_id"))), "perplexities")
+    # Trusted documents grow with all documents, so their ids are never broadcast.
+    scored = settle(perplexities(docs, train(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id"))), "perplexities")
     langs = docs.select("doc_id", "lang").distinct()
     rated = scored.join(langs, scored["doc_id"].eqNullSafe(langs["doc_id"])).drop(langs["doc_id"])
     bounds = F.percentile_approx("perplexity", list(quantiles), 100_000).alias("bounds")
@@ -47,7 +49,7 @@ def rate(docs: DataFrame, trusted: DataFrame, quantiles: tuple[float, float] = Q
     every = known.agg(bounds).first()["bounds"] or [0.0, float("inf")]
     limits = F.coalesce("bounds", F.array(*(F.lit(float(x)) for x in every)))
     kept = F.col("perplexity").between(limits[0], limits[1])
-    return rated.join(own, "lang", "left").select(
+    return rated.join(broadcast_if_small(settle(own, "language-bounds")), "lang", "left").select(
         "doc_id",
         "lang",
         "perplexity",

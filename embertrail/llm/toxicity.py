@@ -90,7 +90,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document: a toxicity score, learnt from three quarters of the labels."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = train(docs.join(labels.where(~held_out(labels["doc_id"])), "doc_id"))
+    # Labels grow with the documents, so they are never broadcast.
+    model = train(docs.join(labels.where(~held_out(labels["doc_id"])).hint("merge"), "doc_id"))
     return score(docs, model).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
