@@ -70,6 +70,10 @@ def field_text(record: Column, key: str) -> Column:
     or array its compact JSON text; an absent key, JSON null or a record that
     is not an object gives NULL.
     """
+    if '"' in key and "'" in key:
+        # No variant path can quote such a key.
+        fields = F.try_variant_get(record, "$", "map<string,variant>")
+        return F.try_variant_get(fields[key], "$", "string")
     return F.try_variant_get(record, key_path(key), "string")
 
 

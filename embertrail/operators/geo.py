@@ -134,7 +134,8 @@ def overlapping_ranges(locations: DataFrame, bucket_bits: int = BUCKET_BITS) ->
     ordered = locations.select(
         "start_ip_int",
         "end_ip_int",
-        F.xxhash64(*locations.columns).alias("__row_hash"),
+        # Hashed as JSON, so that a null and the column it stands in count too.
+        F.xxhash64(F.to_json(F.struct(*locations.columns), {"ignoreNullFields": "false"})).alias("__row_hash"),
     )
     spread = ranges_by_bucket(ordered, ("start_ip_int", "end_ip_int", "__row_hash"), bucket_bits)
     order = F.struct("start_ip_int", "end_ip_int", "__row_hash")

@@ -72,7 +72,7 @@ def rows_to_insert(
 
 def _wall_clock_literal(value) -> Column:
     """A zoneless timestamp literal, independent of the session and process time zones."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def insert_shape(rows: DataFrame, insert_columns: Sequence[str] = ENHANCED_COLUMNS) -> DataFrame:

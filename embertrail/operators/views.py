@@ -115,8 +115,13 @@ def filter_like_login(view: DataFrame, text: str) -> DataFrame:
 
 
 def order_by_login(view: DataFrame) -> DataFrame:
-    """View rows in ascending code-point order of user_login, NULL logins last."""
-    return view.orderBy(F.col("user_login").asc_nulls_last())
+    """View rows in ascending code-point order of user_login, NULL logins last.
+
+    The other columns break ties, so a login with very many rows can be
+    sorted by several tasks.
+    """
+    others = [c for c in view.columns if c != "user_login"]
+    return view.orderBy(F.col("user_login").asc_nulls_last(), *others)
 
 
 def cast_variant_fields(raw: DataFrame) -> DataFrame:

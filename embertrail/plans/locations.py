@@ -14,7 +14,7 @@ from embertrail.operators import geo
 from embertrail.plans.raw_logs import VIEW_LOGS_CURRENT_SQL, current_view
 from embertrail.sources.tables import LOCATIONS_TABLE, read_table
 
-# The headset address looked up in the pipeline's location check.
+# Looked up unless another address is given.
 PROBE_ADDRESS = "100.41.16.160"
 
 

@@ -17,6 +17,7 @@ from embertrail.functions.localtime import time_of_day_lookup, utc_wall_clock
 from embertrail.operators.enrich import enrich, with_enriched_count
 from embertrail.operators.views import view_logs_current
 from embertrail.plans.enhanced import merge_into_enhanced
+from embertrail.operators.sizing import spread_input
 from embertrail.sources import loading, staging
 from embertrail.sources.loading import LOAD_FAILED, LOADED, loaded_names
 from embertrail.sources.tables import (
@@ -59,9 +60,17 @@ def stage_list_files(spark: SparkSession, tables_dir: str, prefix: str = "") ->
     return staging.list_files(staged_files(spark, tables_dir), prefix)
 
 
-def stage_scan_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of every accepted staged file, in place: file, position, record text."""
-    return staging.scan_json(staged_files(spark, tables_dir))
+def stage_scan_json(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Records of every accepted staged file, in place: file, position, record text.
+
+    Rejected files are listed with their reason in ``<work_dir>/rejected_files``.
+    """
+    work = work_dir or new_run_dir(spark, "stage_scan_json")
+    files = spread_input(staged_files(spark, tables_dir))
+    outcome = loading.stage_outcome(files, loading.record_text, f"{work}/scanned_files")
+    staging.rejected_files(outcome).write.parquet(f"{work}/rejected_files")
+    rows = outcome.where("reason IS NULL").select("file_name", F.posexplode("rows").alias("place", "record"))
+    return rows.select("file_name", (F.col("place") + 1).cast("bigint").alias("position"), "record")
 
 
 def stage_scan_default(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,9 +117,9 @@ def _history_copy(spark: SparkSession, tables_dir: str, work: str) -> str:
 
 
 def copy_into_incremental(
-    spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None, work_dir: str | None = None
+    spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None, work_dir: str | None = None, prefix: str = ""
 ) -> DataFrame:
-    """Load only files the history does not show as loaded; returns the rows this run appends."""
+    """Load only files (under ``prefix``) the history does not show as loaded; returns the rows this run appends."""
     work = work_dir or new_run_dir(spark, "copy_into_incremental")
     history = _history_copy(spark, tables_dir, work)
     appended = f"{work}/{RAW_TABLE}_appended"
@@ -121,14 +130,15 @@ def copy_into_incremental(
         history,
         f"{work}/_staging_load",
         clock or _now(),
+        prefix,
     )
     return spark.read.parquet(appended)
 
 
 def copy_into_transform(
-    spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None, work_dir: str | None = None
+    spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None, work_dir: str | None = None, prefix: str = ""
 ) -> DataFrame:
-    """Load not-yet-loaded files into the typed table; returns the rows appended."""
+    """Load not-yet-loaded files (under ``prefix``) into the typed table; returns the rows appended."""
     work = work_dir or new_run_dir(spark, "copy_into_transform")
     history = _history_copy(spark, tables_dir, work)
     loading.copy_into_transform(
@@ -138,6 +148,7 @@ def copy_into_transform(
         history,
         f"{work}/_staging_load",
         clock or _now(),
+        prefix,
     )
     return spark.read.parquet(f"{work}/typed_logs")
 

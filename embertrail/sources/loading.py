@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from embertrail.functions.json_fields import is_valid_json
 from embertrail.functions.localtime import truncate_to_second
-from embertrail.operators.sizing import broadcast_if_small
+from embertrail.operators.sizing import broadcast_if_small, spread_input
 from embertrail.sources.staging import STAGE_COLUMNS, parsed_files, typed_fields
 
 LOADED = "LOADED"
@@ -46,12 +46,18 @@ def loaded_names(history: DataFrame) -> DataFrame:
 def files_not_loaded(files: DataFrame, history: DataFrame) -> DataFrame:
     """Staged files without a LOADED entry (names compared exactly)."""
     names = broadcast_if_small(loaded_names(history))
-    return files.join(names, "file_name", "left_anti")
+    # Spread before the join: counting a join's partitions would run it.
+    return spread_input(files).join(names, "file_name", "left_anti")
 
 
-def _stage_outcome(files: DataFrame, record_expr, staging_path: str) -> DataFrame:
+def record_text(record: Column, position: Column) -> Column:
+    """A record as JSON text, as the raw table holds it."""
+    return F.to_json(record)
+
+
+def stage_outcome(files: DataFrame, record_expr, staging_path: str) -> DataFrame:
     """Parse files once and write (file, outcome, loaded rows) to ``staging_path``."""
-    parsed = parsed_files(files.select(*STAGE_COLUMNS))
+    parsed = parsed_files(files.select(*STAGE_COLUMNS), spread=False)
     outcome = parsed.select(
         "file_name",
         "last_modified",
@@ -84,7 +90,7 @@ def _append_load(
     staging_path: str,
     clock: dt.datetime,
 ) -> DataFrame:
-    outcome = _stage_outcome(files, record_expr, staging_path)
+    outcome = stage_outcome(files, record_expr, staging_path)
     accepted = outcome.where(F.col("reason").isNull())
     if isinstance(outcome.schema["rows"].dataType.elementType, T.StructType):
         appended = accepted.select(F.inline(F.col("rows")))
@@ -109,8 +115,8 @@ def copy_into_raw(
     files add no rows; every attempted file gets a history entry with its
     status, row counts and first error.  Returns the appended rows.
     """
-    picked = files.where(F.col("file_name").startswith(prefix)) if prefix else files
-    return _append_load(picked, lambda rec, pos: F.to_json(rec), raw_path, history_path, staging_path, clock)
+    picked = spread_input(files.where(F.col("file_name").startswith(prefix)) if prefix else files)
+    return _append_load(picked, record_text, raw_path, history_path, staging_path, clock)
 
 
 def copy_into_incremental(
@@ -120,9 +126,11 @@ def copy_into_incremental(
     history_path: str,
     staging_path: str,
     clock: dt.datetime,
+    prefix: str = "",
 ) -> DataFrame:
     """:func:`copy_into_raw` over the files the history does not show as loaded."""
-    return copy_into_raw(files_not_loaded(files, history), raw_path, history_path, staging_path, clock)
+    picked = files_not_loaded(files.where(F.col("file_name").startswith(prefix)), history)
+    return _append_load(picked, record_text, raw_path, history_path, staging_path, clock)
 
 
 def typed_row(record: Column, position: Column, file_name: Column, load_ltz: Column) -> Column:
@@ -143,11 +151,12 @@ def copy_into_transform(
     history_path: str,
     staging_path: str,
     clock: dt.datetime,
+    prefix: str = "",
 ) -> DataFrame:
-    """Load not-yet-loaded files straight into the typed table, with lineage and load time."""
+    """Load not-yet-loaded files (under ``prefix``) into the typed table, with lineage and load time."""
     load_ltz = truncate_to_second(F.lit(clock).cast("timestamp"))
     return _append_load(
-        files_not_loaded(files, history),
+        files_not_loaded(files.where(F.col("file_name").startswith(prefix)), history),
         lambda rec, pos: typed_row(rec, pos, F.col("file_name"), load_ltz),
         typed_path,
         history_path,

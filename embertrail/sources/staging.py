@@ -124,9 +124,13 @@ def decoded_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parsed_files(files: DataFrame) -> DataFrame:
-    """Per file: ``reason`` when rejected, else ``records`` (array of VARIANT, in file order)."""
-    decoded = decoded_files(spread_input(files))
+def parsed_files(files: DataFrame, spread: bool = True) -> DataFrame:
+    """Per file: ``reason`` when rejected, else ``records`` (array of VARIANT, in file order).
+
+    Files of a table with few partitions are spread over the cores first,
+    unless the caller did so.
+    """
+    decoded = decoded_files(spread_input(files) if spread else files)
     with_value = decoded.select("*", F.explode(F.array(wrap_parse(F.col("text")))).alias("__wrapped"))
     valid = wrapped_is_valid(F.col("__wrapped"), F.col("text"))
     value = F.try_variant_get(F.col("__wrapped"), "$[0]", "variant")

@@ -2,14 +2,19 @@
 
 A tables directory holds one ``<name>.parquet`` (file or folder) per table.
 Tables are plain Parquet.  Jobs never overwrite or delete an existing path:
-a changed table is written as a new table, and per-batch outputs are
-written once, so a replayed batch finds and reuses its first attempt.
+a changed table is written as a new table.  Tables that grow by batches keep
+each attempt at a batch in a folder of its own and a log of the attempts that
+finished; readers take those only, so a crash leaves nothing to clean up.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLE = "game_logs"
 STAGED_FILES_TABLE = "log_files"
@@ -71,29 +76,44 @@ def copy_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was written there yet."""
     try:
-        spark.read.text(f"{path}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
+def batch_log(spark: SparkSession, root: str) -> DataFrame:
+    """Finished batches of the table at ``root``: batch, attempt and the consumer's offset after it."""
+    return read_if_there(spark, f"{root}-commits", "batch bigint, attempt string, offset timestamp")
 
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed it there.
 
-    Replayed batches reuse what their first attempt wrote instead of writing
-    again, and nothing existing is ever overwritten: a half-written folder
-    from a crashed attempt makes the write fail rather than be replaced.
-    Returns True when this call wrote.
+def write_batch(df: DataFrame, root: str, column: str, batch_id: int, offset: dt.datetime | None = None) -> bool:
+    """Add ``df`` to the table at ``root`` as batch ``batch_id``, unless that batch is there.
+
+    The attempt counts from the moment its row is in the log; ``offset`` is
+    stored in the same row, so data and progress cannot part.  Returns True
+    when this call added the batch.  One writer per table.
     """
-    if committed(df.sparkSession, path):
+    spark = df.sparkSession
+    if not batch_log(spark, root).where(F.col("batch") == F.lit(batch_id)).isEmpty():
         return False
-    df.write.mode("errorifexists").parquet(path)
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/{column}={batch_id}/attempt={attempt}")
+    row = spark.createDataFrame([(batch_id, attempt, offset)], "batch bigint, attempt string, offset timestamp")
+    row.coalesce(1).write.mode("append").parquet(f"{root}-commits")
     return True
 
 
+def read_batches(spark: SparkSession, root: str, column: str) -> DataFrame:
+    """Rows of all finished batches of the table at ``root``, with their batch in ``column``."""
+    finished = F.broadcast(batch_log(spark, root).select(F.col("batch").alias(column), "attempt"))
+    return spark.read.parquet(root).join(finished, [column, "attempt"], "left_semi").drop("attempt")
+
+
 def empty_table_like(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Create an empty table at ``target`` with the columns and types of the table at ``source``."""
     schema = spark.read.parquet(source).schema

@@ -9,14 +9,15 @@ and only new files are parsed.
 
 A merge stages the pending rows once, inserts the enriched rows whose event
 key is new into the target, and only then stores the new offset.  The
-target is partitioned by ``load_batch``; a batch writes its own partition
-once, checking keys against the other partitions only, so replaying a batch
-after a crash finds its committed partition and adds nothing twice.
+target grows by batches (``load_batch``), and the log entry that makes a batch
+count also holds the offset after it.  A crash before that entry leaves the
+rows pending; one after it leaves them consumed, so no row is merged twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,9 @@ from embertrail.sources.tables import (
     STAGED_FILES_TABLE,
     read_table,
     table_path,
-    write_once,
+    batch_log,
+    read_batches,
+    write_batch,
 )
 from embertrail.streaming.offsets import as_utc, read_offset, write_offset
 from embertrail.workspace import new_run_dir
@@ -61,19 +64,21 @@ def pending_summary(rows: DataFrame) -> DataFrame:
 
 def enhanced_rows(target: str, spark: SparkSession) -> DataFrame:
     """The enriched table stored at ``target`` (partitioned by batch) in its eleven columns."""
-    return spark.read.parquet(target).select(*ENHANCED_COLUMNS)
+    return read_batches(spark, target, BATCH_COLUMN).select(*ENHANCED_COLUMNS)
 
 
 def seed_target(spark: SparkSession, source: str, target: str) -> None:
     """Create a batch-partitioned enriched table holding the rows at ``source`` as batch 0."""
-    spark.read.parquet(source).select(*ENHANCED_COLUMNS).write.mode("errorifexists").parquet(f"{target}/{BATCH_COLUMN}=0")
+    write_batch(spark.read.parquet(source).select(*ENHANCED_COLUMNS), target, BATCH_COLUMN, 0)
 
 
 def batch_bounds(typed: DataFrame) -> tuple[int, tuple | None]:
-    """Row count and event-time range of a typed batch: bounds for its merge."""
-    row = typed.agg(
-        F.count(F.lit(1)).alias("n"), F.min("datetime_iso8601").alias("lo"), F.max("datetime_iso8601").alias("hi")
-    ).first()
+    """Row count and event-time range of a typed batch: bounds for its merge.
+
+    The times are texts, since a faulty event may lie outside Python's years.
+    """
+    low, high = F.min("datetime_iso8601").cast("string"), F.max("datetime_iso8601").cast("string")
+    row = typed.agg(F.count(F.lit(1)).alias("n"), low.alias("lo"), high.alias("hi")).first()
     return row["n"], (row["lo"], row["hi"]) if row["lo"] is not None else None
 
 
@@ -85,19 +90,21 @@ def merge_batch(
     insert_columns: Sequence[str] = ENHANCED_COLUMNS,
     source_rows: int | None = None,
     time_range: tuple | None = None,
+    offset: dt.datetime | None = None,
 ) -> None:
     """Insert source rows with new event keys into ``target`` as partition ``batch_id``.
 
     Keys are checked against every other partition; a rerun of a batch whose
     partition is already committed adds nothing.  ``source_rows`` (the
     typed rows the source was enriched from) and ``time_range`` let a small
-    batch probe the target without shuffling it.
+    batch probe the target without shuffling it.  ``offset`` is recorded with
+    the batch.
     """
-    existing = spark.read.parquet(target).where(F.col(BATCH_COLUMN) != F.lit(batch_id)).select(*ENHANCED_COLUMNS)
+    existing = read_batches(spark, target, BATCH_COLUMN).where(F.col(BATCH_COLUMN) != F.lit(batch_id)).select(*ENHANCED_COLUMNS)
     new_rows = merge.insert_shape(
         merge.rows_to_insert(source, existing, source_key_bound=source_rows, time_range=time_range), insert_columns
     )
-    write_once(new_rows, f"{target}/{BATCH_COLUMN}={batch_id}")
+    write_batch(new_rows, target, BATCH_COLUMN, batch_id, offset)
 
 
 def merge_pending(
@@ -113,20 +120,21 @@ def merge_pending(
 
     Returns the new offset, or None - touching nothing - when no row is pending.
     """
-    offset = read_offset(spark, offset_path, default_offset)
+    merged = batch_log(spark, target).agg(F.max("offset").alias("offset")).first()["offset"]
+    offset = max(read_offset(spark, offset_path, default_offset), as_utc(merged) if merged else default_offset)
     newest = files.where(F.col("last_modified") > F.lit(offset)).agg(F.max("last_modified").alias("m")).first()["m"]
     if newest is None:
         return None
     newest = as_utc(newest)
     batch_id = int((newest - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
-    staged = f"{staging_dir}/pending_{batch_id}"
-    write_once(pending_rows(files, offset), staged)
+    staged = f"{staging_dir}/pending_{batch_id}_{uuid.uuid4().hex[:12]}"
+    pending_rows(files, offset).write.parquet(staged)
     rows = spark.read.parquet(staged)
     count, time_range = batch_bounds(rows)
     if count == 0:
         return None
     enriched = enrich(rows, locations, time_of_day_lookup(spark))
-    merge_batch(spark, enriched, target, batch_id, source_rows=count, time_range=time_range)
+    merge_batch(spark, enriched, target, batch_id, source_rows=count, time_range=time_range, offset=newest)
     write_offset(spark, offset_path, newest)
     return newest
 
@@ -173,10 +181,9 @@ def typed_changes(spark: SparkSession, typed_path: str, after_batch: int) -> Dat
     micro-batch, so a consumer keeps the last batch id it merged as its
     offset and reads only newer partitions - no file is parsed again.
     """
-    return spark.read.parquet(typed_path).where(F.col("ingest_batch") > F.lit(after_batch))
+    return read_batches(spark, typed_path, "ingest_batch").where(F.col("ingest_batch") > F.lit(after_batch))
 
 
 def latest_batch(spark: SparkSession, typed_path: str) -> int | None:
     """The newest ingest batch id in the typed table, or None when it is empty."""
-    row = spark.read.parquet(typed_path).agg(F.max("ingest_batch").alias("b")).first()
-    return row["b"]
+    return batch_log(spark, typed_path).agg(F.max("batch").alias("b")).first()["b"]

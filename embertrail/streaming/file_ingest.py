@@ -4,13 +4,13 @@ Files landing under a stage directory are read with Structured Streaming's
 ``binaryFile`` source, oldest modification time first.  Each micro-batch is
 parsed once and written with ``foreachBatch``:
 
-* typed rows (with file lineage and the batch's load time) to
-  ``<typed>/ingest_batch=<id>``,
-* rejected files with their reason to ``<rejects>/ingest_batch=<id>``.
+* typed rows (with file lineage and the batch's load time),
+* rejected files with their reason,
+* the names of all files of the batch, beside the typed table.
 
-Each partition is written once: a batch replayed after a crash (the
-checkpoint commits only after ``foreachBatch`` returns) finds its committed
-partitions and reuses them rather than adding duplicates.  Stopping the query pauses the ingest;
+A batch counts once its write is in the table's log: a batch replayed after a
+crash or a pause (the checkpoint commits only after ``foreachBatch`` returns)
+writes anew what did not finish and reuses what did.  Stopping the query pauses the ingest;
 starting it again with the same checkpoint resumes where it stopped.  A file
 already processed is never read again, even when rewritten under its name.
 """
@@ -20,14 +20,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from embertrail.sources import staging
 from embertrail.sources.staging import TYPED_COLUMNS
-from embertrail.sources.tables import write_once
+from embertrail.sources.tables import read_batches, read_if_there, write_batch
 
 BATCH_COLUMN = "ingest_batch"
 
@@ -37,8 +36,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # Files per micro-batch unless told otherwise, so a large backlog is taken in bounded batches.
 DEFAULT_MAX_FILES_PER_TRIGGER = 10_000
 
-# How far behind the newest seen file an unseen file may be and still be read.
-DEFAULT_MAX_FILE_AGE = "3650d"
+# How far behind the newest seen file an unseen file may be and still be read:
+# further than any two dates lie apart, so one wrongly dated file hides no others.
+DEFAULT_MAX_FILE_AGE = "36500000d"
 
 
 def file_stream(
@@ -74,11 +74,12 @@ def ingest_batch(
     try:
         records = staging.file_records(parsed).drop("last_modified")
         typed = staging.typed_records(records, F.lit(load_time).cast("timestamp"))
-        write_once(typed, f"{typed_path}/{BATCH_COLUMN}={batch_id}")
-        write_once(staging.rejected_files(parsed), f"{rejects_path}/{BATCH_COLUMN}={batch_id}")
+        write_batch(typed, typed_path, BATCH_COLUMN, batch_id)
+        write_batch(staging.rejected_files(parsed), rejects_path, BATCH_COLUMN, batch_id)
+        write_batch(parsed.select("file_name"), f"{typed_path}-files", BATCH_COLUMN, batch_id)
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{typed_path}/{BATCH_COLUMN}={batch_id}")
+    return read_batches(spark, typed_path, BATCH_COLUMN).where(F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
 
 
 class FileIngest:
@@ -111,11 +112,14 @@ class FileIngest:
         self.after_batch = after_batch
         self.name = name
         self.query: StreamingQuery | None = None
+        self.in_flight = 0
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self.in_flight = batch.select("file_name").count()
         typed = ingest_batch(batch, batch_id, self.typed_path, self.rejects_path)
         if self.after_batch is not None:
             self.after_batch(typed, batch_id)
+        self.in_flight = 0
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         """Start (or resume) the ingest; ``available_now`` drains what has landed, then stops."""
@@ -149,11 +153,11 @@ class FileIngest:
 
     def typed_rows(self) -> DataFrame:
         """The typed table in its seven columns."""
-        return self.spark.read.parquet(self.typed_path).select(*TYPED_COLUMNS)
+        return read_batches(self.spark, self.typed_path, BATCH_COLUMN).select(*TYPED_COLUMNS)
 
     def status(self) -> DataFrame:
         """One row describing the ingest: state, files landed, ingested, rejected, queued, in flight, last ingest and error."""
-        return ingest_status(self.spark, self.stage_path, self.typed_path, self.rejects_path, self.query)
+        return ingest_status(self.spark, self.stage_path, self.typed_path, self.rejects_path, self.query, self.in_flight)
 
 
 def ingest_status(
@@ -162,27 +166,26 @@ def ingest_status(
     typed_path: str,
     rejects_path: str,
     query: StreamingQuery | None = None,
+    in_flight: int = 0,
 ) -> DataFrame:
     """Live state of a file ingest, from the stage listing, its output tables and the query.
 
     One row: ``state`` (running, paused, or failed with the stream's error
     as ``last_error``), files landed, ingested, rejected,
-    queued (landed but not yet processed) and in flight (in the running
-    trigger), the last batch id and load time, and the last rejection.
+    queued (landed but not yet processed) and ``in_flight`` (in the batch
+    being processed, while the query runs), the last batch id and load time, and the last rejection.
     """
     running = query is not None and query.isActive
     failure = None if query is None or running else query.exception()
-    in_flight = 0
-    if running and query.status.get("isTriggerActive"):
-        in_flight = int((query.lastProgress or {}).get("numInputRows", 0) or 0)
     landed = staging.read_stage(spark, stage_path).select("file_name")
-    typed = _read_or_empty(spark, typed_path, "log_file_name string, load_ltz timestamp, ingest_batch bigint")
-    rejects = _read_or_empty(
+    typed = _finished(spark, typed_path, "log_file_name string, load_ltz timestamp, ingest_batch bigint")
+    rejects = _finished(
         spark, rejects_path, "file_name string, last_modified timestamp, reason string, ingest_batch bigint"
     )
     ingested = typed.select(F.col("log_file_name").alias("file_name")).distinct()
     rejected = rejects.select("file_name").distinct()
-    queued = landed.join(ingested.unionByName(rejected), "file_name", "left_anti")
+    processed = _finished(spark, f"{typed_path}-files", "file_name string, ingest_batch bigint").select("file_name")
+    queued = landed.join(processed.distinct(), "file_name", "left_anti")
     last = typed.agg(F.max("ingest_batch").alias("b"), F.max("load_ltz").alias("t")).first()
     error = (
         rejects.orderBy(F.col("ingest_batch").desc(), "file_name")
@@ -197,7 +200,7 @@ def ingest_status(
         ingested.count(),
         rejected.count(),
         queued.count(),
-        in_flight,
+        in_flight if running else 0,
         last["b"],
         last["t"],
         last_error,
@@ -209,8 +212,8 @@ def ingest_status(
     return spark.createDataFrame([row], schema)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+def _finished(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Finished batches of the table at ``path``, or no rows before the first."""
+    if read_if_there(spark, f"{path}-commits", "batch bigint").isEmpty():
         return spark.createDataFrame([], schema)
+    return read_batches(spark, path, BATCH_COLUMN)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from embertrail.functions.localtime import time_of_day_lookup
 from embertrail.operators.enrich import enrich
 from embertrail.sources.staging import STAGE_COLUMNS, file_records, parsed_files, typed_records
-from embertrail.sources.tables import ENHANCED_COLUMNS, write_once
+from embertrail.sources.tables import ENHANCED_COLUMNS, read_batches, write_batch
 from embertrail.streaming.change_feed import batch_bounds, merge_batch
 from embertrail.streaming.file_ingest import DEFAULT_MAX_FILES_PER_TRIGGER, FileIngest, file_stream
 
@@ -76,8 +76,8 @@ def events_by_time_of_day_stream(
 
     The count is stateful Structured Streaming aggregation; the state lives in
     the checkpoint, so a restart continues the counts without counting any
-    file twice.  After each batch the full, small count table is written to
-    ``<counts_path>/batch_id=<id>``; :func:`latest_counts` reads the newest.
+    file twice.  After each batch the full, small count table is added to
+    ``counts_path`` as that batch; :func:`latest_counts` reads the newest.
     """
     files = file_stream(spark, stage_path, max_files_per_trigger)
     typed = typed_records(file_records(parsed_files(files.select(*STAGE_COLUMNS))), None)
@@ -86,7 +86,7 @@ def events_by_time_of_day_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{counts_path}/batch_id={batch_id}")
+        write_batch(batch, counts_path, "batch_id", batch_id)
 
     return (
         counts.writeStream.outputMode("complete")
@@ -99,6 +99,6 @@ def events_by_time_of_day_stream(
 
 def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The newest published counts of :func:`events_by_time_of_day_stream`."""
-    counts = spark.read.parquet(counts_path)
+    counts = read_batches(spark, counts_path, "batch_id")
     newest = counts.agg(F.max("batch_id").alias("b")).first()["b"]
     return counts.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")

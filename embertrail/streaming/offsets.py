@@ -17,7 +17,9 @@ def read_offset(spark: SparkSession, path: str, default: dt.datetime) -> dt.date
     """The stored offset instant, or ``default`` when none was stored yet."""
     try:
         latest = spark.read.parquet(path).agg(F.max("offset").alias("offset")).first()["offset"]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return default
     return default if latest is None else as_utc(latest)
 

@@ -177,13 +177,13 @@ def test_insert_json_records_is_all_or_nothing(spark, work):
     raw = f"{work}/raw"
     spark.createDataFrame([("{}",)], "raw_log string").write.parquet(raw)
     # Made-up test events, not real player data.
-    good = ['{"user_login":"fake user","user_event":"fake event"}', ' [1, 2] ']
+    good = ['{"user_login":"made-up tester","user_event":"trial"}', ' [1, 2] ']
     with pytest.raises(ValueError):
         loading.insert_json_records(spark, good + ['{"a":1,"a":2}'], raw)
     assert spark.read.parquet(raw).count() == 1
     loading.insert_json_records(spark, good, raw)
     got = sorted(json.dumps(json.loads(r.raw_log), sort_keys=True) for r in spark.read.parquet(raw).collect())
-    want = sorted(json.dumps(v, sort_keys=True) for v in [{}, [1, 2], {"user_event": "fake event", "user_login": "fake user"}])
+    want = sorted(json.dumps(v, sort_keys=True) for v in [{}, [1, 2], {"user_event": "trial", "user_login": "made-up tester"}])
     assert got == want
 
 
