@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embertrail.llm.texts import ASCII_LOWER, flat_bytes, row_ids, settle, slices
+from embertrail.llm.texts import ASCII_LOWER, flat_bytes, settle, slices
 
 ORDER = 5
 
@@ -195,13 +195,12 @@ class GramTable:
 def log_likelihoods(docs: DataFrame, values: DataFrame, shard_grams: int = SHARD_GRAMS) -> DataFrame:
     """Per row of ``docs``: doc_id, n_bytes, and the sum of ``values`` over its whole text.
 
-    Every shard of the values is joined with all documents.  With several
-    shards ``docs`` is scanned once for each and must give the same rows each
-    time, as files do.
+    Every shard of the values is joined with all documents, and the partial
+    sums of a text are added.
     """
     values = settle(values, "gram-values")
     shards = max(1, -(-values.count() // shard_grams))
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
     partial = None
     for shard in range(shards):
         part = values.where(F.pmod(F.xxhash64("key"), F.lit(shards)) == shard).toArrow()
@@ -210,7 +209,10 @@ def log_likelihoods(docs: DataFrame, values: DataFrame, shard_grams: int = SHARD
         found = _summed(texts, table)
         partial = found if partial is None else partial.unionByName(found)
     if shards > 1:
-        partial = partial.groupBy("row", "doc_id", "n_bytes").agg(F.sum("total").alias("total"))
+        # Repeated rows have equal sums, so their mean serves for each of them.
+        added = partial.groupBy("doc_id", "text_hash", "n_bytes").agg(F.avg("total").alias("mean"), F.count("*").alias("n"))
+        copies = F.explode(F.array_repeat(F.col("mean") * shards, (F.col("n") / shards).cast("int"))).alias("total")
+        partial = added.select("doc_id", "n_bytes", copies)
     return partial.select("doc_id", "n_bytes", "total")
 
 
@@ -218,16 +220,14 @@ def _summed(texts: DataFrame, table: GramTable) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = 0
         for part in slices(batches, limit=1 << 19):
             data, offsets = flat_bytes(part.column("text"))
             columns = [
-                pa.array(row_ids(rows, part.num_rows)),
                 part.column("doc_id"),
+                part.column("text_hash"),
                 pa.array(np.diff(offsets)),
                 pa.array(shared.value.sums(data, offsets)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_bytes", "total"])
-            rows += part.num_rows
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_bytes", "total"])
 
-    return texts.mapInArrow(scan, "row bigint, doc_id bigint, n_bytes bigint, total double")
+    return texts.mapInArrow(scan, "doc_id bigint, text_hash bigint, n_bytes bigint, total double")
