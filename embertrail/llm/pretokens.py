@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -20,13 +22,20 @@ _SPLIT = regex.compile(
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
 
+# The same for texts of Latin letters, where the standard library's classes agree with
+# Unicode's and its matching is faster: no control characters it takes for white space
+# and no superscript digits or fractions.
+_LATIN_SPLIT = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
+_NOT_LATIN = re.compile("[^\\x00-\\x1b\\x20-\\x7e\\xa0-\\xb1\\xb4-\\xb8\\xba\\xbb\\xbf-\\u024f]")
+
 # Text bytes whose distinct words are numbered and sent together.
 RUN_BYTES = 32 << 20
 
 
 def split_words(text: str | None) -> list[str]:
     """The pre-tokens of a text in order; together they are the text."""
-    return _SPLIT.findall(text or "")
+    text = text or ""
+    return (_SPLIT if _NOT_LATIN.search(text) else _LATIN_SPLIT).findall(text)
 
 
 class Run:
@@ -45,8 +54,17 @@ class Run:
 
 
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
-    for docs in slices(batches, limit=RUN_BYTES):
-        yield Run(docs)
+    """Runs of about ``RUN_BYTES`` of text.
+
+    Words and ids hold no reference cycles, so Python's search for them, which
+    would walk millions of objects again and again, rests meanwhile.
+    """
+    gc.disable()
+    try:
+        for docs in slices(batches, limit=RUN_BYTES):
+            yield Run(docs)
+    finally:
+        gc.enable()
 
 
 class WordIds:

@@ -29,7 +29,7 @@ def test_encoding_matches_library_and_decodes(spark):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text(st.characters(codec="utf-8"), max_size=30))
+@given(st.text(st.characters(codec="utf-8"), max_size=30) | st.text(st.characters(max_codepoint=0x250), max_size=30))
 def test_words_encode_as_their_text(text):
     assert "".join(split_words(text)) == text
     assert [i for word in split_words(text) for i in LIBRARY.encode_ordinary(word)] == LIBRARY.encode_ordinary(text)
