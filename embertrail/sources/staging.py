@@ -16,13 +16,21 @@ element, any other value one record.
 from __future__ import annotations
 
 import gzip
+import json
+import re
 import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embertrail.functions.json_fields import field_text, parse_event_time, wrap_parse, wrapped_is_valid
+from embertrail.functions.json_fields import (
+    field_text,
+    parse_event_time,
+    record_variant,
+    wrap_parse,
+    wrapped_is_valid,
+)
 from embertrail.functions.localtime import truncate_to_second
 from embertrail.operators.sizing import spread_input
 
@@ -39,6 +47,10 @@ TYPED_COLUMNS = (
 
 REASON_GZIP = "not a valid gzip stream"
 REASON_UTF8 = "not valid UTF-8"
+# A VARIANT holds 128 MiB, and its encoding can be some times longer than the
+# text, so an array from this length on is parsed element by element.
+LARGE_TEXT_BYTES = 16 << 20
+
 REASON_JSON = "not exactly one strict JSON value (trailing content, duplicate key, leading zero or syntax)"
 
 
@@ -124,17 +136,55 @@ def decoded_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _array_elements(text: str | None) -> list[str] | None:
+    """Texts of the elements of a JSON array; None if it is broken.  Any other text is one element."""
+    decoder = json.JSONDecoder(strict=False, parse_int=str, parse_float=str)
+    blank = re.compile(r"[ \t\r\n]*")
+    at = blank.match(text).end()
+    if not text.startswith("[", at):
+        return [text]
+    elements = []
+    at = blank.match(text, at + 1).end()
+    try:
+        while elements or not text.startswith("]", at):
+            end = decoder.raw_decode(text, at)[1]
+            elements.append(text[at:end])
+            at = blank.match(text, end).end()
+            if not text.startswith(",", at):
+                break
+            at = blank.match(text, at + 1).end()
+    except (ValueError, RecursionError):
+        return None
+    closed = text.startswith("]", at) and blank.fullmatch(text, at + 1)
+    return elements if closed else None
+
+
+def _array_elements_series(texts: pd.Series) -> pd.Series:
+    return texts.map(_array_elements, na_action="ignore")
+
+
+def array_elements(text: Column) -> Column:
+    """Split a JSON array into the texts of its elements, which are still to be checked."""
+    return F.pandas_udf(_array_elements_series, "array<string>")(text)
+
+
 def parsed_files(files: DataFrame, spread: bool = True) -> DataFrame:
     """Per file: ``reason`` when rejected, else ``records`` (array of VARIANT, in file order).
 
     Files of a table with few partitions are spread over the cores first,
-    unless the caller did so.
+    unless the caller did so.  An array too large for one VARIANT is split
+    first and each element parsed by itself, so only single records are
+    bound to that size.
     """
     decoded = decoded_files(spread_input(files) if spread else files)
-    with_value = decoded.select("*", F.explode(F.array(wrap_parse(F.col("text")))).alias("__wrapped"))
-    valid = wrapped_is_valid(F.col("__wrapped"), F.col("text"))
+    large = F.octet_length("text") >= LARGE_TEXT_BYTES
+    parsed = decoded.select("*", F.explode(F.array(wrap_parse(F.when(~large, F.col("text"))))).alias("__wrapped"))
+    split = parsed.withColumn("__elements", array_elements(F.when(large, F.col("text"))))
+    with_value = split.select("*", F.explode(F.array(F.transform("__elements", record_variant))).alias("__split"))
+    whole = wrapped_is_valid(F.col("__wrapped"), F.col("text"))
+    valid = whole | F.coalesce(F.forall("__split", lambda record: record.isNotNull()), F.lit(False))
     value = F.try_variant_get(F.col("__wrapped"), "$[0]", "variant")
-    records = F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value))
+    records = F.coalesce("__split", F.try_variant_get(value, "$", "array<variant>"), F.array(value))
     return with_value.select(
         *files.columns,
         F.coalesce(F.col("reason"), F.when(~valid, F.lit(REASON_JSON))).alias("reason"),

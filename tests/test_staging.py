@@ -75,6 +75,27 @@ def test_rejected_files_and_reasons(spark):
     assert rejected["feed/nd.json"] == staging.REASON_JSON
 
 
+def test_splitting_accepts_no_more_than_a_whole_parse(spark, monkeypatch):
+    expected = [r.file_name for r in staging.rejected_files(staging.parsed_files(files_df(spark, crafted_files()))).collect()]
+    monkeypatch.setattr(staging, "LARGE_TEXT_BYTES", 0)
+    split = staging.parsed_files(files_df(spark, crafted_files()))
+    assert [r.file_name for r in staging.rejected_files(split).collect()] == expected
+    test_records_and_positions(spark)
+
+
+@pytest.mark.parametrize("text", ["[]", " [ 1 , [2,3],{\"a\":\"],[\"} ]\n", '["x"]', "[1,]", "[1", "[1] 2", "[,1]", "{}", "", "[1 2]"])
+def test_array_elements_agree_with_a_whole_parse(text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        value = None
+    found = staging._array_elements(text)
+    if not text.strip().startswith("["):
+        assert found == [text]
+    else:
+        assert (None if found is None else [json.loads(element) for element in found]) == value
+
+
 def test_lineage_types_fields_without_filtering(spark):
     records = [
         {"agent": "x", "user_login": "legacy"},
