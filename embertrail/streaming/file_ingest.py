@@ -33,6 +33,9 @@ BATCH_COLUMN = "ingest_batch"
 # Schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Columns of a stage kept as a table.
+STAGE_TABLE_SCHEMA = "file_name string, last_modified timestamp, body binary"
+
 # Files per micro-batch unless told otherwise, so a large backlog is taken in bounded batches.
 DEFAULT_MAX_FILES_PER_TRIGGER = 10_000
 
@@ -46,17 +49,20 @@ def file_stream(
     stage_path: str,
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
+    as_table: bool = False,
 ) -> DataFrame:
-    """A stream of staged files ``(file_name, last_modified, body)``, oldest first."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", max_file_age)
-        .option("latestFirst", "false")
-    )
+    """A stream of staged files ``(file_name, last_modified, body)``, oldest first.
+
+    The stage is a folder of the files themselves or, with ``as_table``, a
+    growing Parquet table with one row per file.  A name is taken once either way:
+    a file rewritten under a name already seen is ignored.
+    """
+    reader = spark.readStream.option("maxFileAge", max_file_age).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if as_table:
+        return reader.schema(STAGE_TABLE_SCHEMA).parquet(stage_path).dropDuplicates(["file_name"])
+    reader = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
     return staging.stage_rows(reader.load(stage_path), stage_path)
 
 
@@ -101,6 +107,7 @@ class FileIngest:
         max_file_age: str = DEFAULT_MAX_FILE_AGE,
         after_batch: Callable[[DataFrame, int], None] | None = None,
         name: str | None = None,
+        as_table: bool = False,
     ):
         self.spark = spark
         self.stage_path = stage_path
@@ -111,6 +118,7 @@ class FileIngest:
         self.max_file_age = max_file_age
         self.after_batch = after_batch
         self.name = name
+        self.as_table = as_table
         self.query: StreamingQuery | None = None
         self.in_flight = 0
 
@@ -124,7 +132,7 @@ class FileIngest:
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         """Start (or resume) the ingest; ``available_now`` drains what has landed, then stops."""
         writer = (
-            file_stream(self.spark, self.stage_path, self.max_files_per_trigger, self.max_file_age)
+            file_stream(self.spark, self.stage_path, self.max_files_per_trigger, self.max_file_age, self.as_table)
             .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", self.checkpoint_path)
         )
@@ -157,7 +165,9 @@ class FileIngest:
 
     def status(self) -> DataFrame:
         """One row describing the ingest: state, files landed, ingested, rejected, queued, in flight, last ingest and error."""
-        return ingest_status(self.spark, self.stage_path, self.typed_path, self.rejects_path, self.query, self.in_flight)
+        return ingest_status(
+            self.spark, self.stage_path, self.typed_path, self.rejects_path, self.query, self.in_flight, self.as_table
+        )
 
 
 def ingest_status(
@@ -167,6 +177,7 @@ def ingest_status(
     rejects_path: str,
     query: StreamingQuery | None = None,
     in_flight: int = 0,
+    as_table: bool = False,
 ) -> DataFrame:
     """Live state of a file ingest, from the stage listing, its output tables and the query.
 
@@ -177,7 +188,8 @@ def ingest_status(
     """
     running = query is not None and query.isActive
     failure = None if query is None or running else query.exception()
-    landed = staging.read_stage(spark, stage_path).select("file_name")
+    stage = spark.read.parquet(stage_path) if as_table else staging.read_stage(spark, stage_path)
+    landed = stage.select("file_name").distinct()
     typed = _finished(spark, typed_path, "log_file_name string, load_ltz timestamp, ingest_batch bigint")
     rejects = _finished(
         spark, rejects_path, "file_name string, last_modified timestamp, reason string, ingest_batch bigint"

@@ -24,8 +24,12 @@ def file_ingest(
     work_dir: str,
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     after_batch=None,
+    as_table: bool = False,
 ) -> FileIngest:
-    """The typed-table ingest of ``stage_path`` with its tables and checkpoint under ``work_dir``."""
+    """The typed-table ingest of ``stage_path`` with its tables and checkpoint under ``work_dir``.
+
+    ``as_table`` says that the stage is a Parquet table of files.
+    """
     return FileIngest(
         spark,
         stage_path,
@@ -34,6 +38,7 @@ def file_ingest(
         checkpoint_path=f"{work_dir}/_checkpoints/ingest",
         max_files_per_trigger=max_files_per_trigger,
         after_batch=after_batch,
+        as_table=as_table,
     )
 
 
@@ -71,6 +76,7 @@ def events_by_time_of_day_stream(
     counts_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+    as_table: bool = False,
 ):
     """Start a running count of enriched staged events per (weekday, label).
 
@@ -79,7 +85,7 @@ def events_by_time_of_day_stream(
     file twice.  After each batch the full, small count table is added to
     ``counts_path`` as that batch; :func:`latest_counts` reads the newest.
     """
-    files = file_stream(spark, stage_path, max_files_per_trigger)
+    files = file_stream(spark, stage_path, max_files_per_trigger, as_table=as_table)
     typed = typed_records(file_records(parsed_files(files.select(*STAGE_COLUMNS))), None)
     counts = enrich(typed, locations, time_of_day_lookup(spark)).groupBy("dow_name", "tod_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("events")
