@@ -124,12 +124,11 @@ def overlapping_ranges(locations: DataFrame, bucket_bits: int = BUCKET_BITS) ->
     """Unordered pairs of distinct ranges whose inclusive intervals share an address.
 
     Ranges are ordered by (start, end, row hash).  A range ``b`` overlaps an
-    earlier range ``a`` exactly when ``a`` ends at or after ``b``'s start, and
-    then ``a`` also touches ``b``'s start bucket.  A running maximum of end
-    bounds within each bucket finds the few ranges with an earlier partner;
-    only those probe their start bucket for the partners, so no bucket ever
-    lists all of its pairs.  Each pair is reported once, from the bucket of
-    the later range's start.
+    earlier range ``a`` exactly when ``a`` holds ``b``'s start.  A running
+    maximum of end bounds within each bucket finds the ranges with an earlier
+    partner.  Those look for their partners among ranges of one length class
+    at a time, in buckets as wide as the class, so a very wide range meets
+    every range inside it without making these meet each other.
     """
     ordered = locations.select(
         "start_ip_int",
@@ -148,21 +147,30 @@ def overlapping_ranges(locations: DataFrame, bucket_bits: int = BUCKET_BITS) ->
         (F.col(_RANGE_BUCKET) == bucket_index(F.col("start_ip_int"), bucket_bits))
         & (F.col("__max_end_before") >= F.col("start_ip_int"))
     )
+    # A range of class n is at most 2^n addresses long, so it touches at most two buckets of that width.
     b = home.select(
-        F.col(_RANGE_BUCKET).alias("b_bucket"),
         F.col("start_ip_int").alias("b_start_ip_int"),
         F.col("end_ip_int").alias("b_end_ip_int"),
-        F.struct("start_ip_int", "end_ip_int", "__row_hash").alias("b_order"),
+        order.alias("b_order"),
+        F.explode(F.sequence(F.lit(1), F.lit(32))).alias("b_class"),
+    ).withColumn("b_bucket", F.expr("shiftright(b_start_ip_int, b_class)"))
+    a = (
+        ordered.where("start_ip_int <= end_ip_int")
+        .withColumn("a_class", F.length(F.bin(F.col("end_ip_int") - F.col("start_ip_int"))))
+        .select(
+            F.col("start_ip_int").alias("a_start_ip_int"),
+            F.col("end_ip_int").alias("a_end_ip_int"),
+            order.alias("a_order"),
+            "a_class",
+            F.explode(
+                F.expr("array_distinct(array(shiftright(start_ip_int, a_class), shiftright(end_ip_int, a_class)))")
+            ).alias("a_bucket"),
+        )
     )
-    a = spread.select(
-        F.col(_RANGE_BUCKET).alias("a_bucket"),
-        F.col("start_ip_int").alias("a_start_ip_int"),
-        F.col("end_ip_int").alias("a_end_ip_int"),
-        order.alias("a_order"),
-    )
-    pairs = a.join(
+    pairs = broadcast_if_small(a).join(
         b,
-        (F.col("a_bucket") == F.col("b_bucket"))
+        (F.col("a_class") == F.col("b_class"))
+        & (F.col("a_bucket") == F.col("b_bucket"))
         & (F.col("a_end_ip_int") >= F.col("b_start_ip_int"))
         & (F.col("a_order") < F.col("b_order")),
     )

@@ -86,6 +86,13 @@ def test_overlapping_ranges_matches_brute_force(spark):
     assert got == want
 
 
+def test_one_wide_range_overlaps_every_range_inside_it_once(spark):
+    inside = [(n * 64, n * 64 + 9, "UTC") for n in range(1, 3000)]
+    pairs = geo.overlapping_ranges(ranges_df(spark, [(0, (1 << 32) - 1, "UTC"), *inside]))
+    assert Counter(r.b_start_ip_int for r in pairs.where("a_start_ip_int = 0").collect()) == {lo: 1 for lo, _, _ in inside}
+    assert pairs.count() == len(inside)
+
+
 def test_ranges_crossing_buckets(spark):
     locations = ranges_df(spark, [(65536 - 1, 65536, "UTC"), (10, 20, "UTC"), (65536 * 3, 65536 * 6 - 1, "UTC")])
     locations = locations.withColumn("join_key", F.when(F.col("start_ip_int") == 10, F.lit(1)).otherwise(F.col("join_key")))
