@@ -44,10 +44,16 @@ def loaded_names(history: DataFrame) -> DataFrame:
 
 
 def files_not_loaded(files: DataFrame, history: DataFrame) -> DataFrame:
-    """Staged files without a LOADED entry (names compared exactly)."""
-    names = broadcast_if_small(loaded_names(history))
+    """Staged files without a LOADED entry (names compared exactly).
+
+    Names are compared first and alone, so a long history never makes the
+    file contents shuffle; only very many waiting files do.
+    """
+    waiting = files.select(F.col("file_name").alias("__waiting")).distinct()
+    loaded = broadcast_if_small(loaded_names(history))
+    waiting = broadcast_if_small(waiting.join(loaded, F.col("__waiting") == F.col("file_name"), "left_anti"))
     # Spread before the join: counting a join's partitions would run it.
-    return spread_input(files).join(names, "file_name", "left_anti")
+    return spread_input(files).join(waiting, F.col("file_name").eqNullSafe(F.col("__waiting")), "left_semi")
 
 
 def record_text(record: Column, position: Column) -> Column:
