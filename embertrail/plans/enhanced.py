@@ -43,8 +43,13 @@ def enhanced(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Register the Parquet table at ``path`` in the catalog under ``name``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Register the Parquet table at ``path`` in the catalog under ``name``.
+
+    An earlier registration is replaced.  A table whose data the catalog
+    manages is left alone, and creating one over it fails.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 

@@ -7,11 +7,13 @@ import json
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from embertrail.functions.json_fields import field_text
 from embertrail.operators.geo import overlapping_ranges
 from embertrail.plans import staged_files
+from embertrail.plans.enhanced import register_table
 from embertrail.sources.tables import batch_log, read_batches, write_batch
 from embertrail.streaming import change_feed as cf
 from embertrail.streaming import jobs
@@ -97,3 +99,16 @@ def test_repeat_loads_take_a_prefix(spark, tiny, load):
     name = staged_files.ingest_backlog(spark, tiny).orderBy("file_name").first().file_name
     everything = load(spark, tiny).count()
     assert 0 <= load(spark, tiny, prefix=name).count() < everything
+
+
+def test_registering_replaces_a_registration_but_no_managed_table(spark, work):
+    spark.range(3).write.parquet(f"{work}/first")
+    spark.range(5).write.parquet(f"{work}/second")
+    register_table(spark, "registered_rows", f"{work}/first")
+    assert register_table(spark, "registered_rows", f"{work}/second").count() == 5
+    assert spark.read.parquet(f"{work}/first").count() == 3
+    spark.sql(f"CREATE DATABASE managed_tables LOCATION '{work}/managed'")
+    spark.range(7).write.saveAsTable("managed_tables.rows")
+    with pytest.raises(AnalysisException):
+        register_table(spark, "managed_tables.rows", f"{work}/first")
+    assert spark.table("managed_tables.rows").count() == 7
