@@ -40,6 +40,22 @@ def test_lines_of_the_site_go_where_no_article_is_marked(spark):
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
+def _site_page(story: str, host: str = "news") -> str:
+    menu = "".join(f"<p>{host} menu entry {i} with a long name" for i in range(9))
+    return f"{menu}<p>{story}<p>{host} imprint and terms of use"
+
+
+def test_short_stories_keep_no_menus_and_versions_keep_their_story(spark):
+    stories = {f"http://news.example/{i}": f"Brief {i}." for i in range(5)}
+    long = "<p>".join(f"Sentence {i} of the long story." for i in range(40))
+    stories |= {"http://news.example/7": long, "http://news.example/7?print": f"{long}<p>Printed."}
+    rows = [(i, url, _site_page(story)) for i, (url, story) in enumerate(stories.items())]
+    rows += [(20 + i, f"http://two.example/{i}", _site_page(f"Note {i}.", "two")) for i in range(2)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    expected = {i: story.replace("<p>", "\n") for i, story in enumerate(stories.values())}
+    assert found == expected | {20: "Note 0.", 21: "Note 1."}
+
+
 def test_secrets_and_their_owners(spark):
     # Credentials made up for the test.
     own, shared = "Zx9" + "aB3dE5" * 4, "Yy8" + "cD4fG6" * 4
