@@ -56,6 +56,23 @@ def test_short_stories_keep_no_menus_and_versions_keep_their_story(spark):
     assert found == expected | {20: "Note 0.", 21: "Note 1."}
 
 
+def test_text_does_not_depend_on_where_the_sorted_pages_are_cut(spark):
+    # Most pages of a host are the same, so whole parts have one text only.
+    rows = [(i, f"http://h{i % 3}.example/{i:03}", _site_page(f"Brief {i}." if i > 84 else "Moved.")) for i in range(90)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = [spark.conf.get(name) for name in names]
+    try:
+        spark.conf.set(names[1], "false")
+        for parts in (1, 40):
+            spark.conf.set(names[0], parts)
+            found = {r.page_id: r.text for r in page_text.extract(pages).collect()}
+            assert found == {i: f"Brief {i}." if i > 84 else "Moved." for i in range(90)}
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+
+
 def test_secrets_and_their_owners(spark):
     # Credentials made up for the test.
     own, shared = "Zx9" + "aB3dE5" * 4, "Yy8" + "cD4fG6" * 4
