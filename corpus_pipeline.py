@@ -1,4 +1,4 @@
-"""Prepare a corpus: keep known languages, drop copies and benchmark passages, and encode.
+"""Prepare a corpus: keep known languages, drop copies and benchmark passages, encode and decode.
 
 Each stage takes the session, the documents its predecessor kept and the
 folder of tables, and returns a DataFrame.  Every stage but the last returns
@@ -37,9 +37,9 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the documents left: doc_id and token ids."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_bpe.encode(docs, byte_bpe.Vocabulary.read(path))
+    """Encode the documents left and decode them again: doc_id, token ids and the bytes they stand for."""
+    vocabulary = byte_bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
 
 
 STAGES = [
@@ -47,7 +47,7 @@ STAGES = [
     ("exact dedup", one_of_equal_texts),
     ("SimHash near-dedup", one_of_near_duplicates),
     ("benchmark decontamination", without_benchmark_passages),
-    ("byte-level BPE encoding", token_ids),
+    ("byte-level BPE encoding and decoding", token_ids),
 ]
 
 

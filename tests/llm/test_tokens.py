@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from embertrail.llm import byte_bpe, token_files
 from embertrail.llm.pretokens import PATTERN, split_words
 from tests.llm.rows import document_rows, documents
@@ -28,6 +29,12 @@ def test_encoding_matches_library_and_decodes(spark):
     assert byte_bpe.encode(documents(spark, []), VOCABULARY).count() == 0
 
 
+def test_last_stage_returns_the_decoded_texts(spark):
+    _, last = corpus_pipeline.STAGES[-1]
+    found = last(spark, documents(spark), "").collect()
+    assert Counter((r.doc_id, bytes(r.decoded)) for r in found) == Counter((r[0], (r[1] or "").encode()) for r in document_rows())
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.text(st.characters(codec="utf-8"), max_size=30) | st.text(st.characters(max_codepoint=0x250), max_size=30))
 def test_words_encode_as_their_text(text):
