@@ -17,8 +17,10 @@ from embertrail.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language that the labelled ones teach."""
-    return language_id.keep_known_languages(docs, language_id.train(docs))
+    """Drop documents without a language that the labelled ones teach; a fifth of them sets the least score."""
+    tried = language_id.held_out(docs["doc_id"])
+    network = language_id.train(docs.where(~tried))
+    return language_id.keep_known_languages(docs, network, language_id.usual_score(docs.where(tried), network))
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

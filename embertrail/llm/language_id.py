@@ -200,6 +200,15 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return docs.mapInArrow(scan, schema)
 
 
+def usual_score(labelled: DataFrame, network: ByteNetwork, below: float = 0.002) -> float:
+    """Score that all but a share ``below`` of the rightly told ``labelled`` documents reach; 0 without any.
+
+    The network must not have learnt from these documents.
+    """
+    told = identify(labelled.select("doc_id", "text", "lang"), network).where("lang_pred = lang")
+    return told.agg(F.percentile_approx("score", below, 10_000)).first()[0] or 0.0
+
+
 def keep_known_languages(docs: DataFrame, network: ByteNetwork, least_score: float = 0.3) -> DataFrame:
     """Rows of ``docs`` in a language the network knows, told with at least ``least_score``."""
     known = identify(docs, network).where(F.col("lang_pred") != UNKNOWN).where(F.col("score") >= least_score)

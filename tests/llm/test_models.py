@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from embertrail.llm import kneser_ney, language_id, quality, toxicity
 from embertrail.llm.texts import flat_bytes
 from tests.llm.rows import document_rows, documents
@@ -19,6 +20,15 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert right.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_a_language_never_learnt_is_mostly_dropped(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang IS NOT NULL AND length(text) > 200")
+    unlabelled = docs.withColumn("lang", F.expr("nullif(lang, 'de')"))
+    kept = corpus_pipeline.known_languages(spark, unlabelled, sf001).select("doc_id", "lang")
+    share = {lang is None: n for lang, n in kept.groupBy(F.expr("nvl2(lang, 'known', NULL)")).count().collect()}
+    german = docs.where("lang = 'de'").count()
+    assert share.get(True, 0) < 0.5 * german and share[False] > 0.98 * (docs.count() - german)
+
+
 def test_odd_texts_have_a_language(spark):
     network = language_id.fit(["the cat and the dog"] * 20 + ["der Hund und die Katze"] * 20, ["en"] * 20 + ["de"] * 20)
     found = {r.doc_id: r for r in language_id.identify(documents(spark).where("doc_id IS NOT NULL"), network).collect()}
