@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from embertrail.llm.pretokens import WordIds, runs
+from embertrail.llm.pretokens import WordIds, byte_level_words, runs, tokenizers_classes
 from embertrail.sources.tables import read_table
 from embertrail.workspace import new_run_dir
 
@@ -66,11 +66,12 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     count as empty and null doc_ids come first.  Each task writes the
     documents of one range of ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    context = docs.sparkSession.sparkContext
+    shared, classes = context.broadcast(definition), context.broadcast(tokenizers_classes())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, start = _tokenizer(shared.value), 0
-        for run in runs(batches):
+        for run in runs(batches, byte_level_words, classes.value):
             encoded = [e.ids for e in tokenizer.encode_batch_fast(list(run.words), add_special_tokens=False)]
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
             flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
