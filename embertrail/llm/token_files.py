@@ -28,6 +28,9 @@ END_ID = 2
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
 
+# Pre-tokens given to the tokenizer at once.
+CALL_WORDS = 50_000
+
 _FILE_COLUMNS = (
     "part int, start bigint, doc_ids array<bigint>, n_tokens array<bigint>, plane_sizes array<int>, planes binary"
 )
@@ -58,6 +61,17 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def encode_words(tokenizer: Tokenizer, words: list[str]) -> WordIds:
+    """Token ids of each pre-token, many to a call, which costs less than one call or result for each."""
+    ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    for at in range(0, len(words), CALL_WORDS):
+        part = words[at : at + CALL_WORDS]
+        found = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(found.ids, np.uint32))
+        lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
+    return WordIds(np.concatenate(lengths), np.concatenate(ids))
+
+
 def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:
     """Encode every whole text, append ``end_id`` to each, and write the ids in doc_id order.
 
@@ -72,10 +86,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, start = _tokenizer(shared.value), 0
         for run in runs(batches, byte_level_words, classes.value):
-            encoded = [e.ids for e in tokenizer.encode_batch_fast(list(run.words), add_special_tokens=False)]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
-            words = WordIds(lengths, flat)
+            words = encode_words(tokenizer, list(run.words))
             for part, sizes, at in run.parts:
                 ids, bounds = words.place(at, sizes)
                 ids = np.insert(ids, bounds[1:], end_id)
