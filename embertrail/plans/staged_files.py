@@ -107,12 +107,12 @@ def copy_into_raw(
         clock or _now(),
         prefix,
     )
-    return spark.read.parquet(f"{work}/{RAW_TABLE}")
+    return loading.read_loaded(spark, f"{work}/{RAW_TABLE}", f"{work}/{LOAD_HISTORY_TABLE}")
 
 
 def _history_copy(spark: SparkSession, tables_dir: str, work: str) -> str:
     path = f"{work}/{LOAD_HISTORY_TABLE}"
-    copy_table(spark, table_path(tables_dir, LOAD_HISTORY_TABLE), path)
+    loading.start_history(load_history(spark, tables_dir), path)
     return path
 
 
@@ -125,14 +125,14 @@ def copy_into_incremental(
     appended = f"{work}/{RAW_TABLE}_appended"
     loading.copy_into_incremental(
         staged_files(spark, tables_dir),
-        spark.read.parquet(history),
+        loading.read_history(spark, history),
         appended,
         history,
         f"{work}/_staging_load",
         clock or _now(),
         prefix,
     )
-    return spark.read.parquet(appended)
+    return loading.read_loaded(spark, appended, history)
 
 
 def copy_into_transform(
@@ -143,14 +143,14 @@ def copy_into_transform(
     history = _history_copy(spark, tables_dir, work)
     loading.copy_into_transform(
         staged_files(spark, tables_dir),
-        spark.read.parquet(history),
+        loading.read_history(spark, history),
         f"{work}/typed_logs",
         history,
         f"{work}/_staging_load",
         clock or _now(),
         prefix,
     )
-    return spark.read.parquet(f"{work}/typed_logs")
+    return loading.read_loaded(spark, f"{work}/typed_logs", history)
 
 
 def load_and_build_enhanced(
@@ -164,7 +164,7 @@ def load_and_build_enhanced(
     )
     time_of_day_lookup(spark).write.mode("errorifexists").parquet(f"{work}/time_of_day_lu")
     rows = enrich(
-        view_logs_current(spark.read.parquet(raw_path)),
+        view_logs_current(loading.read_loaded(spark, raw_path, f"{work}/{LOAD_HISTORY_TABLE}")),
         read_table(spark, tables_dir, LOCATIONS_TABLE),
         spark.read.parquet(f"{work}/time_of_day_lu"),
     )
@@ -314,14 +314,19 @@ def periodic_load_then_merge(
     """
     work = work_dir or new_run_dir(spark, "periodic_load_then_merge")
     raw_path = f"{work}/{RAW_TABLE}"
-    copy_table(spark, table_path(tables_dir, RAW_TABLE), raw_path)
-    history = _history_copy(spark, tables_dir, work)
+    history = f"{work}/{LOAD_HISTORY_TABLE}"
+    loading.start_history(load_history(spark, tables_dir), history, read_table(spark, tables_dir, RAW_TABLE), raw_path)
     loading.copy_into_incremental(
-        staged_files(spark, tables_dir), spark.read.parquet(history), raw_path, history, f"{work}/_staging_load", clock or _now()
+        staged_files(spark, tables_dir),
+        loading.read_history(spark, history),
+        raw_path,
+        history,
+        f"{work}/_staging_load",
+        clock or _now(),
     )
     target = f"{work}/{ENHANCED_TABLE}"
     copy_table(spark, table_path(tables_dir, ENHANCED_TABLE), target)
-    source = enrich(view_logs_current(spark.read.parquet(raw_path)), read_table(spark, tables_dir, LOCATIONS_TABLE))
+    source = enrich(view_logs_current(loading.read_loaded(spark, raw_path, history)), read_table(spark, tables_dir, LOCATIONS_TABLE))
     without_ltz = [c for c in ENHANCED_COLUMNS if c != "game_event_ltz"]
     merge_into_enhanced(spark, source, target, insert_columns=without_ltz)
     return spark.read.parquet(target)

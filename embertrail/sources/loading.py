@@ -6,6 +6,10 @@ the load-history entries are both derived from that staged outcome.  A file
 counts as loaded when the history holds a ``LOADED`` entry for its name, so
 repeated loads over the same stage take only new (or previously failed)
 files; a file rewritten under a loaded name is not picked up again.
+
+Rows and history entries of a load are one batch of two tables: both count
+from the moment the history's log names the batch.  A load that stops before
+that leaves nothing behind, and the next one takes its files again.
 """
 
 from __future__ import annotations
@@ -21,10 +25,14 @@ from embertrail.functions.json_fields import is_valid_json
 from embertrail.functions.localtime import truncate_to_second
 from embertrail.operators.sizing import broadcast_if_small, spread_input
 from embertrail.sources.staging import STAGE_COLUMNS, parsed_files, typed_fields
+from embertrail.sources.tables import next_batch, read_batches, write_together
 
 LOADED = "LOADED"
 LOAD_FAILED = "LOAD_FAILED"
 
+# Folder level that holds one load.
+LOAD_COLUMN = "load"
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -38,6 +46,22 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
+def start_history(history: DataFrame, history_path: str, rows: DataFrame | None = None, rows_path: str | None = None) -> None:
+    """Begin a load history, and the table that it tells of, with what earlier loads left."""
+    frames = {history_path: history} if rows is None else {rows_path: rows, history_path: history}
+    write_together(frames, history_path, LOAD_COLUMN, 0)
+
+
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """Entries of all finished loads."""
+    return read_batches(spark, history_path, LOAD_COLUMN).drop(LOAD_COLUMN)
+
+
+def read_loaded(spark: SparkSession, rows_path: str, history_path: str) -> DataFrame:
+    """Rows of all finished loads of the table at ``rows_path``."""
+    return read_batches(spark, rows_path, LOAD_COLUMN, history_path).drop(LOAD_COLUMN)
+
+
 def loaded_names(history: DataFrame) -> DataFrame:
     """Distinct names with a LOADED entry in the history."""
     return history.where(F.col("status") == LOADED).select("file_name").distinct()
@@ -74,7 +98,8 @@ def stage_outcome(files: DataFrame, record_expr, staging_path: str) -> DataFrame
     return outcome.sparkSession.read.parquet(staging_path)
 
 
-def _history_rows(outcome: DataFrame, loaded_at: Column) -> DataFrame:
+def history_rows(outcome: DataFrame, loaded_at: Column) -> DataFrame:
+    """A history entry for every file of a staged outcome."""
     count = F.coalesce(F.size("rows"), F.lit(0)).cast("bigint")
     failed = F.col("reason").isNotNull()
     return outcome.select(
@@ -102,8 +127,9 @@ def _append_load(
         appended = accepted.select(F.inline(F.col("rows")))
     else:
         appended = accepted.select(F.explode(F.col("rows")).alias("raw_log"))
-    appended.write.mode("append").parquet(target_path)
-    _history_rows(outcome, F.lit(clock)).write.mode("append").parquet(history_path)
+    entries = history_rows(outcome, F.lit(clock))
+    load = next_batch(outcome.sparkSession, history_path)
+    write_together({target_path: appended, history_path: entries}, history_path, LOAD_COLUMN, load)
     return appended
 
 

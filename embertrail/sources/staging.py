@@ -95,45 +95,58 @@ def list_files(files: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def _gunzip_one(data):
-    if data is None:
-        return None
     try:
         return gzip.decompress(data)
     except (OSError, EOFError, zlib.error):
         return None
 
 
-def _gunzip_series(bodies: pd.Series) -> pd.Series:
-    return bodies.map(_gunzip_one)
-
-
-def gunzip(body: Column) -> Column:
-    """Decompress gzip bytes (an Arrow-batched pandas UDF); NULL when not a valid gzip stream."""
-    return F.pandas_udf(_gunzip_series, "binary")(body)
-
-
 def is_gzip_name(name: Column) -> Column:
     """True for names the reader gunzips (ending in ``.gz``)."""
     return name.endswith(".gz")
 
 
-def decoded_files(files: DataFrame) -> DataFrame:
+def decoded_files(files: DataFrame, split_arrays: bool = False) -> DataFrame:
     """Files with ``text`` (decoded UTF-8) or a ``reason`` for rejection.
 
     One pass over the files: only the bodies of ``.gz`` files are handed to
-    the Python decompressor; every other body stays on the JVM.
+    Python for decompression; every other body stays on the JVM.  With
+    ``split_arrays`` very large texts go there too, and come back as
+    ``elements`` (the texts of the array's elements, still to be checked)
+    instead of as ``text``, which is then empty.
     """
     packed = is_gzip_name(F.col("file_name"))
-    unpacked = files.withColumn("__unpacked", gunzip(F.when(packed, F.col("body"))))
-    data = F.when(packed, F.col("__unpacked")).otherwise(F.col("body"))
+    large = F.octet_length("body") >= LARGE_TEXT_BYTES
+    handed = packed | large if split_arrays else packed
+    opened = files.withColumn("__opened", _opener(split_arrays)(F.when(handed, F.col("body")), packed))
+    data = F.when(handed, F.col("__opened.data")).otherwise(F.col("body"))
     raw_text = data.cast("string")
     reason = F.when(data.isNull(), F.lit(REASON_GZIP)).when(~F.is_valid_utf8(raw_text), F.lit(REASON_UTF8))
-    outcome = F.struct(reason.alias("reason"), F.when(reason.isNull(), raw_text).alias("text"))
-    # Behind a one-element explode, filters on the outcome stay above the
-    # decompression instead of being pushed below it and running it twice.
-    return unpacked.select(*files.columns, F.explode(F.array(outcome)).alias("__decoded")).select(
-        *files.columns, "__decoded.reason", "__decoded.text"
+    outcome = F.struct(
+        reason.alias("reason"), F.when(reason.isNull(), raw_text).alias("text"), F.col("__opened.elements").alias("elements")
     )
+    # Behind a one-element explode, filters on the outcome stay above the
+    # Python step instead of being pushed below it and running it twice.
+    return opened.select(*files.columns, F.explode(F.array(outcome)).alias("__decoded")).select(*files.columns, "__decoded.*")
+
+
+def _opener(split_arrays: bool):
+    """A pandas UDF: bodies, gunzipped where ``packed`` (null if that fails), and the elements of very large arrays."""
+
+    def open_one(body: bytes | None, packed: bool) -> tuple[bytes | None, list[str] | None]:
+        data = _gunzip_one(body) if packed and body is not None else body
+        if split_arrays and data is not None and len(data) >= LARGE_TEXT_BYTES:
+            try:
+                return b"", _array_elements(data.decode())
+            except UnicodeDecodeError:
+                pass
+        return data, None
+
+    @F.pandas_udf("data binary, elements array<string>")
+    def opened(bodies: pd.Series, packed: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([open_one(b, p) for b, p in zip(bodies, packed)], columns=["data", "elements"])
+
+    return opened
 
 
 def _array_elements(text: str | None) -> list[str] | None:
@@ -159,15 +172,6 @@ def _array_elements(text: str | None) -> list[str] | None:
     return elements if closed else None
 
 
-def _array_elements_series(texts: pd.Series) -> pd.Series:
-    return texts.map(_array_elements, na_action="ignore")
-
-
-def array_elements(text: Column) -> Column:
-    """Split a JSON array into the texts of its elements, which are still to be checked."""
-    return F.pandas_udf(_array_elements_series, "array<string>")(text)
-
-
 def parsed_files(files: DataFrame, spread: bool = True) -> DataFrame:
     """Per file: ``reason`` when rejected, else ``records`` (array of VARIANT, in file order).
 
@@ -176,16 +180,18 @@ def parsed_files(files: DataFrame, spread: bool = True) -> DataFrame:
     first and each element parsed by itself, so only single records are
     bound to that size.
     """
-    decoded = decoded_files(spread_input(files) if spread else files)
-    large = F.octet_length("text") >= LARGE_TEXT_BYTES
-    parsed = decoded.select("*", F.explode(F.array(wrap_parse(F.when(~large, F.col("text"))))).alias("__wrapped"))
-    split = parsed.withColumn("__elements", array_elements(F.when(large, F.col("text"))))
-    with_value = split.select("*", F.explode(F.array(F.transform("__elements", record_variant))).alias("__split"))
-    whole = wrapped_is_valid(F.col("__wrapped"), F.col("text"))
-    valid = whole | F.coalesce(F.forall("__split", lambda record: record.isNotNull()), F.lit(False))
-    value = F.try_variant_get(F.col("__wrapped"), "$[0]", "variant")
-    records = F.coalesce("__split", F.try_variant_get(value, "$", "array<variant>"), F.array(value))
-    return with_value.select(
+    decoded = decoded_files(spread_input(files) if spread else files, split_arrays=True)
+    parsed = decoded.select(
+        "*",
+        F.explode(
+            F.array(F.struct(wrap_parse(F.col("text")).alias("whole"), F.transform("elements", record_variant).alias("split")))
+        ).alias("__parsed"),
+    )
+    whole, split = F.col("__parsed.whole"), F.col("__parsed.split")
+    valid = wrapped_is_valid(whole, F.col("text")) | F.coalesce(F.forall(split, lambda record: record.isNotNull()), F.lit(False))
+    value = F.try_variant_get(whole, "$[0]", "variant")
+    records = F.coalesce(split, F.try_variant_get(value, "$", "array<variant>"), F.array(value))
+    return parsed.select(
         *files.columns,
         F.coalesce(F.col("reason"), F.when(~valid, F.lit(REASON_JSON))).alias("reason"),
         F.when(F.col("reason").isNull() & valid, records).alias("records"),

@@ -21,6 +21,7 @@ STAGED_FILES_TABLE = "log_files"
 LOAD_HISTORY_TABLE = "load_history"
 LOCATIONS_TABLE = "ip_locations"
 ENHANCED_TABLE = "logs_enhanced"
+FEED_TABLE = "feed_logs"
 
 LOG_TABLES = (RAW_TABLE, STAGED_FILES_TABLE, LOAD_HISTORY_TABLE, LOCATIONS_TABLE, ENHANCED_TABLE)
 
@@ -91,6 +92,11 @@ def batch_log(spark: SparkSession, root: str) -> DataFrame:
     return read_if_there(spark, f"{root}-commits", "batch bigint, attempt string, offset timestamp")
 
 
+def next_batch(spark: SparkSession, root: str) -> int:
+    """A batch id above all finished ones."""
+    return (batch_log(spark, root).agg(F.max("batch")).first()[0] or 0) + 1
+
+
 def write_batch(df: DataFrame, root: str, column: str, batch_id: int, offset: dt.datetime | None = None) -> bool:
     """Add ``df`` to the table at ``root`` as batch ``batch_id``, unless that batch is there.
 
@@ -98,19 +104,35 @@ def write_batch(df: DataFrame, root: str, column: str, batch_id: int, offset: dt
     stored in the same row, so data and progress cannot part.  Returns True
     when this call added the batch.  One writer per table.
     """
-    spark = df.sparkSession
-    if not batch_log(spark, root).where(F.col("batch") == F.lit(batch_id)).isEmpty():
+    return write_together({root: df}, root, column, batch_id, offset)
+
+
+def write_together(
+    frames: dict[str, DataFrame], log: str, column: str, batch_id: int, offset: dt.datetime | None = None
+) -> bool:
+    """Add each frame to the table at its path as one batch: all of them count, or none.
+
+    ``log`` is the table whose log tells of the batch; :func:`read_batches`
+    takes it for the other tables.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    if not batch_log(spark, log).where(F.col("batch") == F.lit(batch_id)).isEmpty():
         return False
     attempt = f"a{uuid.uuid4().hex}"
-    df.write.parquet(f"{root}/{column}={batch_id}/attempt={attempt}")
-    row = spark.createDataFrame([(batch_id, attempt, offset)], "batch bigint, attempt string, offset timestamp")
-    row.coalesce(1).write.mode("append").parquet(f"{root}-commits")
+    for root, df in frames.items():
+        df.write.parquet(f"{root}/{column}={batch_id}/attempt={attempt}")
+    _log_batch(spark, log, batch_id, attempt, offset)
     return True
 
 
-def read_batches(spark: SparkSession, root: str, column: str) -> DataFrame:
+def _log_batch(spark: SparkSession, log: str, batch_id: int, attempt: str, offset: dt.datetime | None) -> None:
+    row = spark.createDataFrame([(batch_id, attempt, offset)], "batch bigint, attempt string, offset timestamp")
+    row.coalesce(1).write.mode("append").parquet(f"{log}-commits")
+
+
+def read_batches(spark: SparkSession, root: str, column: str, log: str | None = None) -> DataFrame:
     """Rows of all finished batches of the table at ``root``, with their batch in ``column``."""
-    finished = F.broadcast(batch_log(spark, root).select(F.col("batch").alias(column), "attempt"))
+    finished = batch_log(spark, log or root).select(F.col("batch").alias(column), "attempt")
     return spark.read.parquet(root).join(finished, [column, "attempt"], "left_semi").drop("attempt")
 
 

@@ -14,6 +14,7 @@ from embertrail.functions.json_fields import field_text
 from embertrail.operators.geo import overlapping_ranges
 from embertrail.plans import staged_files
 from embertrail.plans.enhanced import register_table
+from embertrail.sources import loading, tables
 from embertrail.sources.tables import batch_log, read_batches, write_batch
 from embertrail.streaming import change_feed as cf
 from embertrail.streaming import jobs
@@ -112,3 +113,27 @@ def test_registering_replaces_a_registration_but_no_managed_table(spark, work):
     with pytest.raises(AnalysisException):
         register_table(spark, "managed_tables.rows", f"{work}/first")
     assert spark.table("managed_tables.rows").count() == 7
+
+
+def test_load_that_stops_before_its_log_entry_repeats_no_row(spark, work, monkeypatch):
+    when = dt.datetime(2025, 3, 2, tzinfo=UTC)
+    files = staged(spark, [("a.json", when, b'[{"n":1},{"n":2}]'), ("bad.json", when, b"[1")])
+    raw, history = f"{work}/raw", f"{work}/history"
+    loading.start_history(spark.createDataFrame([], loading.HISTORY_SCHEMA), history)
+
+    def load(number):
+        loading.copy_into_incremental(files, loading.read_history(spark, history), raw, history, f"{work}/stage{number}", when)
+
+    def stop(*args):
+        raise RuntimeError("stopped between the rows and the log")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_log_batch", stop)
+        with pytest.raises(RuntimeError):
+            load(1)
+    assert loading.read_history(spark, history).count() == 0
+    load(2)
+    load(3)
+    assert loading.read_loaded(spark, raw, history).count() == 2
+    entries = [(r.file_name, r.status) for r in loading.read_history(spark, history).collect()]
+    assert sorted(entries) == [("a.json", "LOADED"), ("bad.json", "LOAD_FAILED"), ("bad.json", "LOAD_FAILED")]
