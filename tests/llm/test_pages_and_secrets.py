@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
+
+import pytest
 
 from embertrail.llm import page_text, secret_scan
 from tests.llm.rows import documents
@@ -17,6 +20,29 @@ def test_article_without_its_surroundings():
     assert page_text.main_text(None, None) == page_text.main_text("<nav>x", None) == ""
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<article><p>One<p class="notice">Cookies<p>Two<p>Three</article>', "One\nTwo\nThree"),
+        ('<div class="layout has-sidebar"><article><p>Text</article></div>', "Text"),
+        ('<article><h1 class="entry-header">Title</h1><p>Text</article>', "Title\nText"),
+        ('<div class="sidebar"><article>Only text</article></div>', "Only text"),
+        ('<ul class="menu"><li>A<li>B</ul><ol><li>One<ul><li>Inner</ul><li class=ad>Buy<li>Two</ol>', "One\nInner\nTwo"),
+        ("<table><tr><td class=ad>Buy<td>Here<tr><td>There</table>", "Here\nThere"),
+        ("a < b <i title='1>2'>c</i><!-- no --><script>1<2</script> d <b", "a < b c d <b"),
+    ],
+)
+def test_end_tags_left_out_and_names_that_only_sound_like_site_parts(page, text):
+    assert page_text.main_text(page, None) == text
+
+
+@pytest.mark.parametrize("part", ['<a "', "<!", "<a<a", "<a '\"", "<li><ul>", "<div></p>", '"<b>'])
+def test_long_broken_pages_take_no_longer_for_each_character(part):
+    began = time.process_time()
+    page_text.page_blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 20
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
