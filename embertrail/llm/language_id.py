@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from embertrail.llm.texts import ASCII_LOWER, flat_bytes, slices
+from embertrail.llm.texts import ASCII_LOWER, flat_bytes, slices, spare_name
 from embertrail.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -168,35 +168,35 @@ def _has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to whole rows of ``docs``.
+def identify(docs: DataFrame, network: ByteNetwork, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the predicted language and its score to whole rows of ``docs``, under ``names``.
 
     The score is the mean probability over all windows of the text.  A text
     that is null or has no letter is ``und`` with score 1; so is every text,
     with score 0, if the network knows no language.  Columns of those names
     are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(*names)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [*shared.value.languages, UNKNOWN]
+        languages = [*shared.value.languages, UNKNOWN]
         for part in slices(batches):
             lettered = np.array([_has_letter(t) for t in part.column("text").to_pylist()])
-            chosen = np.full(part.num_rows, len(names) - 1)
+            chosen = np.full(part.num_rows, len(languages) - 1)
             score = np.where(lettered, 0.0, 1.0)
             windows, text = _windows(*flat_bytes(part.column("text")))
-            if len(names) > 1 and lettered.any():
-                total = np.zeros((part.num_rows, len(names) - 1))
+            if len(languages) > 1 and lettered.any():
+                total = np.zeros((part.num_rows, len(languages) - 1))
                 here, change = np.unique(text, return_index=True)
                 total[here] = np.add.reduceat(shared.value.predict(windows), change, axis=0, dtype=np.float64)
                 total /= np.maximum(np.bincount(text, minlength=part.num_rows), 1)[:, None]
                 chosen[lettered] = total[lettered].argmax(axis=1)
                 score[lettered] = total[lettered].max(axis=1)
-            found = [pa.array([names[i] for i in chosen], pa.string()), pa.array(np.clip(score, 0, 1))]
-            yield pa.RecordBatch.from_arrays([*part.columns, *found], [*part.schema.names, "lang_pred", "score"])
+            found = [pa.array([languages[i] for i in chosen], pa.string()), pa.array(np.clip(score, 0, 1))]
+            yield pa.RecordBatch.from_arrays([*part.columns, *found], [*part.schema.names, *names])
 
-    schema = StructType([*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([*docs.schema, StructField(names[0], StringType()), StructField(names[1], DoubleType())])
     return docs.mapInArrow(scan, schema)
 
 
@@ -211,7 +211,8 @@ def usual_score(labelled: DataFrame, network: ByteNetwork, below: float = 0.002)
 
 def keep_known_languages(docs: DataFrame, network: ByteNetwork, least_score: float = 0.3) -> DataFrame:
     """Rows of ``docs`` in a language the network knows, told with at least ``least_score``."""
-    known = identify(docs, network).where(F.col("lang_pred") != UNKNOWN).where(F.col("score") >= least_score)
+    language, score = spare_name(docs, "lang_pred"), spare_name(docs, "score")
+    known = identify(docs, network, (language, score)).where(F.col(language) != UNKNOWN).where(F.col(score) >= least_score)
     return known.select(*docs.columns)
 
 

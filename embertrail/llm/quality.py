@@ -2,11 +2,15 @@
 
 Text unlike anything trusted has a high perplexity, and text that repeats
 itself a low one.  Languages differ in both, so each gets its own bounds:
-quantiles of the perplexity of its trusted documents.
+quantiles of the perplexity of its trusted documents.  Text that a model has
+learnt looks better to it than other text as good, so no document is rated by
+a model that has seen it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,9 @@ from embertrail.sources.tables import read_table
 
 QUANTILES = (0.005, 0.995)
 
+# Parts of the documents; each is rated by a model of the trusted texts in the others.
+FOLDS = 2
+
 
 def perplexities(docs: DataFrame, model: kneser_ney.Model) -> DataFrame:
     """Perplexity per byte of every row's whole text: doc_id, perplexity (null for null and empty texts)."""
@@ -30,19 +37,28 @@ def train(trusted: DataFrame) -> kneser_ney.Model:
     return kneser_ney.fit(kneser_ney.levels(kneser_ney.count_grams(trusted)), range(1, kneser_ney.ORDER + 1))
 
 
+def _perplexities_of_unseen(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS))
+    texts = docs.select("doc_id", "text")
+    # Trusted documents grow with all documents, so their ids are never broadcast.
+    trusted = texts.join(ids.hint("merge"), "doc_id")
+    parts = (perplexities(texts.where(fold == k), train(trusted.where(fold != k))) for k in range(FOLDS))
+    return settle(reduce(DataFrame.unionByName, parts), "perplexities")
+
+
 def rate(docs: DataFrame, trusted: DataFrame, quantiles: tuple[float, float] = QUANTILES) -> DataFrame:
     """Rate ``docs`` (doc_id, text, lang) by the texts of those whose doc_id is in ``trusted``.
 
     Returns doc_id, lang, perplexity, lowest, highest (the bounds of the
     document's language) and kept.  A language without trusted documents
     takes the bounds of all trusted documents; without any, every text is
-    kept.  Null and empty texts are not kept.
+    kept.  Null and empty texts are not kept.  Rows with the same doc_id have one
+    language, the first by name.
     """
     ids = settle(trusted.select("doc_id").distinct(), "trusted")
-    # Trusted documents grow with all documents, so their ids are never broadcast.
-    scored = settle(perplexities(docs, train(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id"))), "perplexities")
-    langs = docs.select("doc_id", "lang").distinct()
-    rated = scored.join(langs, scored["doc_id"].eqNullSafe(langs["doc_id"])).drop(langs["doc_id"])
+    scored = _perplexities_of_unseen(docs, ids)
+    langs = docs.groupBy(F.col("doc_id").alias("lang_id")).agg(F.min("lang").alias("lang"))
+    rated = scored.join(langs, scored["doc_id"].eqNullSafe(langs["lang_id"])).drop("lang_id")
     bounds = F.percentile_approx("perplexity", list(quantiles), 100_000).alias("bounds")
     known = rated.join(ids, "doc_id", "left_semi")
     own = known.groupBy("lang").agg(bounds)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from embertrail.llm import kneser_ney, language_id, quality, toxicity
 from embertrail.llm.texts import flat_bytes
-from tests.llm.rows import document_rows, documents
+from tests.llm.rows import document_rows, documents, prose
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -80,3 +80,20 @@ def test_quality_rejects_noise(spark):
     found = {r.doc_id: r for r in quality.rate(docs, docs.where("doc_id < 12").select("doc_id")).collect()}
     assert not found[50].kept and not found[51].kept and found[51].perplexity is None
     assert sum(found[i].kept for i in range(12)) >= 10
+
+
+def test_trusted_texts_are_rated_like_others_as_good(spark):
+    rows = [(i, prose(i, 60), "en", "s", "", 0) for i in range(300)]
+    rows += [(7, prose(7, 60), "fr", "s", "", 0)]
+    docs = documents(spark, rows)
+    found = quality.rate(docs, docs.where("doc_id % 2 = 0").select("doc_id"))
+    kept = {r.doc_id % 2: r.share for r in found.groupBy("doc_id").agg(F.avg(F.col("kept").cast("int")).alias("share")).groupBy(
+        (F.col("doc_id") % 2).alias("doc_id")).agg(F.avg("share").alias("share")).collect()}
+    assert found.count() == len(rows) and kept[0] > 0.95 and kept[1] > 0.9
+
+
+def test_columns_named_like_the_prediction_survive(spark):
+    docs = documents(spark).select("*", F.lit(7).alias("score"), F.lit("own").alias("lang_pred"))
+    network = language_id.train(docs.where("length(text) > 30"))
+    kept = language_id.keep_known_languages(docs, network, 0.0)
+    assert kept.columns == docs.columns and {(r.score, r.lang_pred) for r in kept.collect()} == {(7, "own")}
