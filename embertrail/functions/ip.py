@@ -36,6 +36,11 @@ def ip_to_int(address: Column) -> Column:
     return F.when(is_valid_ipv4(address), value)
 
 
+def int_to_ip(ip_int: Column) -> Column:
+    """Dotted text of an address integer."""
+    return F.concat_ws(".", *(F.shiftright(ip_int, bits).bitwiseAND(255).cast("string") for bits in (24, 16, 8, 0)))
+
+
 def ip_to_join_key(ip_int: Column, bucket_bits: int = BUCKET_BITS) -> Column:
     """First address of the bucket holding ``ip_int``: n - n mod 2^bits."""
     width = 1 << bucket_bits

@@ -64,6 +64,17 @@ def hour_of_day(local_time: Column) -> Column:
     return F.hour(local_time).cast("int")
 
 
+def time_of_day(local_time: Column) -> Column:
+    """Time-of-day label of a wall-clock time."""
+    return F.get(F.array(*(F.lit(label) for _, label in TIME_OF_DAY_LABELS)), hour_of_day(local_time))
+
+
+def start_of_hour(wall_clock: Column) -> Column:
+    """The full hour of a zoneless time, whatever the session's zone."""
+    into = F.make_dt_interval(mins=F.minute(wall_clock), secs=F.date_part(F.lit("SECOND"), wall_clock))
+    return wall_clock - into
+
+
 def instant_in_zone(instant: Column, zone: Column) -> Column:
     """Wall clock in ``zone`` at a zoned instant (timestamp), independent of the session zone."""
     return F.convert_timezone(F.lit("UTC"), zone, utc_wall_clock(instant))

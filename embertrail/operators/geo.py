@@ -45,10 +45,13 @@ def ranges_by_bucket(
     )
 
 
-def with_ip_int(rows: DataFrame, ip_col: str = "ip_address", bucket_bits: int = BUCKET_BITS) -> DataFrame:
-    """Rows with a valid address, with its integer and bucket index added."""
+def with_ip_int(
+    rows: DataFrame, ip_col: str = "ip_address", bucket_bits: int = BUCKET_BITS, keep_invalid: bool = False
+) -> DataFrame:
+    """Rows with a valid address (or, with ``keep_invalid``, all rows), with its integer and bucket index added."""
     with_int = rows.select("*", F.explode(F.array(ip_to_int(F.col(ip_col)))).alias(_IP))
-    return with_int.where(F.col(_IP).isNotNull()).withColumn(_BUCKET, bucket_index(F.col(_IP), bucket_bits))
+    valid = with_int if keep_invalid else with_int.where(F.col(_IP).isNotNull())
+    return valid.withColumn(_BUCKET, bucket_index(F.col(_IP), bucket_bits))
 
 
 def _range_condition(left: DataFrame, right: DataFrame) -> Column:

@@ -105,6 +105,28 @@ def update_matched(
     return joined.select(*[updated.alias(c) if c == column else F.col(c) for c in target.columns])
 
 
+def upsert(target: DataFrame, source: DataFrame, rank: Column, keys: Sequence[str] = EVENT_KEY) -> DataFrame:
+    """Target rows with the other columns of the source row of the same key, and source rows with new keys.
+
+    Of several source rows with one key, the first by ``rank`` counts.
+    Repeated target rows stay repeated.  Source rows with a null key part
+    match nothing and are all added.  One join serves both parts.
+    """
+    others = [c for c in target.columns if c not in keys]
+    whole = None
+    for key in keys:
+        whole = F.col(key).isNotNull() if whole is None else whole & F.col(key).isNotNull()
+    values = F.struct(*others)
+    single = source.where(whole).groupBy(*keys).agg(F.min_by(values, rank).alias("__new"))
+    new = single.unionByName(source.where(~whole).select(*keys, values.alias("__new")))
+    new = new.select(*(F.col(k).alias(f"__s_{k}") for k in keys), "__new")
+    joined = target.join(new, _key_match(target, new, keys, [f"__s_{k}" for k in keys], False), "full_outer")
+    there = F.col("__new").isNotNull()
+    columns = {k: F.when(there, F.col(f"__s_{k}")).otherwise(F.col(k)) for k in keys}
+    columns |= {c: F.when(there, F.col(f"__new.{c}")).otherwise(F.col(c)) for c in others}
+    return joined.select(*(columns[c].alias(c) for c in target.columns))
+
+
 def delete_where(table: DataFrame, predicate: Column) -> DataFrame:
     """Rows for which ``predicate`` is not true; rows where it is NULL stay."""
     return table.where(~F.coalesce(predicate, F.lit(False)))

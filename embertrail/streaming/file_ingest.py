@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from embertrail.operators.sizing import broadcast_if_small
 from embertrail.sources import staging
 from embertrail.sources.staging import TYPED_COLUMNS
 from embertrail.sources.tables import read_batches, read_if_there, write_batch
@@ -54,18 +55,32 @@ def file_stream(
     """A stream of staged files ``(file_name, last_modified, body)``, oldest first.
 
     The stage is a folder of the files themselves or, with ``as_table``, a
-    growing Parquet table with one row per file.  A name is taken once either way:
-    a file rewritten under a name already seen is ignored.
+    growing Parquet table with one row per file, as :func:`land_files` keeps it.
+    A name is taken once either way: a file rewritten under a name already seen
+    is ignored.
     """
     reader = spark.readStream.option("maxFileAge", max_file_age).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if as_table:
-        return reader.schema(STAGE_TABLE_SCHEMA).parquet(stage_path).dropDuplicates(["file_name"])
+        return reader.schema(STAGE_TABLE_SCHEMA).parquet(stage_path)
     reader = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
     return staging.stage_rows(reader.load(stage_path), stage_path)
 
 
+def land_files(files: DataFrame, stage_path: str) -> None:
+    """Append files to a stage kept as a table, each name once: later files of a name are left out.
+
+    Only names are compared, so contents are shuffled only if very many files land at once.
+    """
+    spark = files.sparkSession
+    landing = files.select("file_name", "last_modified", "body").withColumn("__row", F.monotonically_increasing_id())
+    there = read_if_there(spark, stage_path, STAGE_TABLE_SCHEMA).select("file_name")
+    first = landing.groupBy("file_name").agg(F.min("__row").alias("__row")).join(there, "file_name", "left_anti")
+    new = landing.join(broadcast_if_small(first.select("__row")), "__row", "left_semi")
+    new.drop("__row").write.mode("append").parquet(stage_path)
+
+
 def ingest_batch(
     batch: DataFrame,
     batch_id: int,

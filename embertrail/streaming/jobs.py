@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embertrail.functions.localtime import time_of_day_lookup
+from embertrail.functions.localtime import start_of_hour, time_of_day_lookup
 from embertrail.operators.enrich import enrich
 from embertrail.sources.staging import STAGE_COLUMNS, file_records, parsed_files, typed_records
 from embertrail.sources.tables import ENHANCED_COLUMNS, read_batches, write_batch
@@ -103,6 +103,50 @@ def events_by_time_of_day_stream(
     )
 
 
+def account_sharing_stream(
+    spark: SparkSession,
+    stage_path: str,
+    locations: DataFrame,
+    alerts_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+    as_table: bool = False,
+):
+    """Start a watch for accounts used from two or more countries within one hour.
+
+    For each gamer and hour the stream keeps the countries and addresses seen,
+    without a time limit, since events can come a year late.  The alert is
+    added to ``alerts_path`` in the batch that brings the second country, and
+    again when more is seen; :func:`latest_alerts` reads the newest of each.
+    """
+    files = file_stream(spark, stage_path, max_files_per_trigger, as_table=as_table)
+    typed = typed_records(file_records(parsed_files(files.select(*STAGE_COLUMNS))), None)
+    located = enrich(typed, locations, time_of_day_lookup(spark)).where("gamer_name IS NOT NULL")
+    seen = located.groupBy("gamer_name", start_of_hour(F.col("game_event_utc")).alias("hour_utc")).agg(
+        F.array_sort(F.collect_set("country")).alias("countries"),
+        F.size(F.collect_set("ip_address")).cast("bigint").alias("addresses"),
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, alerts_path, "batch_id", batch_id)
+
+    return (
+        seen.where(F.size("countries") >= 2)
+        .writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def latest_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The newest alert of each gamer and hour: countries in order, and how many addresses."""
+    newest = F.max_by(F.struct("countries", "addresses"), "batch_id").alias("alert")
+    alerts = read_batches(spark, alerts_path, "batch_id").groupBy("gamer_name", "hour_utc").agg(newest)
+    return alerts.select("gamer_name", "hour_utc", "alert.countries", "alert.addresses")
+
+
 def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The newest published counts of :func:`events_by_time_of_day_stream`."""
     counts = read_batches(spark, counts_path, "batch_id")

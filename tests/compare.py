@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("game_logs", "log_files", "load_history", "ip_locations", "logs_enhanced")
+TABLES = ("game_logs", "log_files", "load_history", "ip_locations", "logs_enhanced", "feed_logs")
 
 
 def _norm(value):
