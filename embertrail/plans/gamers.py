@@ -1,18 +1,21 @@
-"""Reports on gamers: linked accounts, play sessions, players online at once, and retention by week."""
+"""Reports on gamers: linked accounts, sessions, players online at once, weekly retention, and an anonymous copy."""
 
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embertrail.functions.ip import is_valid_ipv4
 from embertrail.operators import sessions
+from embertrail.operators.anonymise import anonymised
 from embertrail.operators.graph import connected_groups, star_links
 from embertrail.operators.sessions import DEFAULT_GAP
 from embertrail.plans.enhanced import enhanced
 from embertrail.plans.locations import IP_INT_SQL
+from embertrail.sources.tables import write_table
 from embertrail.workspace import new_run_dir
 
 
@@ -55,6 +58,20 @@ def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("cohort_size", size).withColumn("share", F.col("gamers") / F.col("cohort_size"))
 
 
+def anonymise_enhanced_logs(
+    spark: SparkSession, tables_dir: str, k: int = 10, secret: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """A copy of the enriched table without names or addresses, in which every place has at least ``k`` gamers.
+
+    Gamers have the same ids in every run with the same ``secret``; without
+    one, each run draws its own.
+    """
+    work = work_dir or new_run_dir(spark, "anonymise_enhanced_logs")
+    copy = anonymised(enhanced(spark, tables_dir), k, secret or secrets.token_hex(32), work)
+    write_table(copy, f"{work}/anonymous_logs")
+    return spark.read.parquet(f"{work}/anonymous_logs")
+
+
 # --- DuckDB SQL stating each report, over views named as the tables ---
 
 # Groups of gamers linked by valid addresses, found by walking from every gamer.

@@ -11,7 +11,7 @@ import pytest
 
 from embertrail.operators.enrich import enrich
 from embertrail.operators.flat_ranges import flatten_ranges
-from embertrail.plans import layers, staged_files, upkeep
+from embertrail.plans import gamers, layers, staged_files, upkeep
 from embertrail.sources import loading, staging, tables
 from embertrail.sources.tables import ENHANCED_COLUMNS, EVENT_KEY
 from tests.test_change_feed import UTC, locations, record, staged
@@ -143,3 +143,27 @@ def test_catching_up_loads_due_files_once_even_after_a_crash(spark, work, monkey
     assert run(1) == run(2) == ["None"] * 3 + ["b", "c", "d"]
     assert run(3, "") == ["None"] * 4 + ["b", "c", "d", "e"]
     assert {r.file_name for r in loading.read_history(spark, history).where("status = 'LOADED'").collect()} == set(bodies)
+
+
+@pytest.mark.parametrize("k", [3, 40])
+def test_anonymous_copy_shows_no_place_of_few_gamers(spark, odd, work, k):
+    rows = pq.read_table(f"{odd}/logs_enhanced.parquet").to_pylist()
+    shown = [[r["country"], r["region"], r["city"]] for r in rows]
+
+    def small():
+        there = {}
+        for r, place in zip(rows, shown):
+            there.setdefault(tuple(place), set()).add(r["gamer_name"])
+        return {place for place, names in there.items() if len(names - {None}) < k}
+
+    for lost in (2, 1, 0):
+        few = small()
+        for place in shown:
+            if tuple(place) in few and all(v is None for v in place[lost + 1 :]):
+                place[lost] = None
+    few = {p for p in small() if p == (None, None, None)}
+    want = Counter((r["game_event_name"], *p, r["dow_name"], r["tod_name"]) for r, p in zip(rows, shown) if tuple(p) not in few)
+    copy = gamers.anonymise_enhanced_logs(spark, odd, k, "made-up secret", work).collect()
+    assert Counter((r.game_event_name, r.country, r.region, r.city, r.dow_name, r.tod_name) for r in copy) == want
+    names = {r["gamer_name"] for r, p in zip(rows, shown) if tuple(p) not in few}
+    assert len({r.gamer_id for r in copy}) == len(names) and not {r.gamer_id for r in copy} - {None} & names
