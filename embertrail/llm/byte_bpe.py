@@ -27,6 +27,9 @@ from embertrail.llm.pretokens import PATTERN, Run, WordIds, runs
 from embertrail.llm.texts import slices
 from embertrail.sources.tables import read_table
 
+# Text bytes whose distinct words are sent together; a task holds their positions besides.
+RUN_BYTES = 12 << 20
+
 _COLUMNS = "run bigint, part int, doc_ids array<bigint>, sizes array<bigint>, payload binary"
 
 
@@ -95,7 +98,7 @@ def _run_id(run: Run) -> int:
 
 
 def _word_lists(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for run in runs(batches):
+    for run in runs(batches, limit=RUN_BYTES):
         rows, run_id = [], _run_id(run)
         for shard, part in enumerate(_ordered(run.words, shards)):
             if part:
@@ -141,7 +144,7 @@ def _encoded_lists(batches: Iterator[pa.RecordBatch], encode: Callable[[str], li
 
 def _positions(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """For each run, the number of the word at every position, a few documents to a row."""
-    for run in runs(batches):
+    for run in runs(batches, limit=RUN_BYTES):
         run_id, order = _run_id(run), np.empty(len(run.words), np.uint32)
         for number, word in enumerate(word for part in _ordered(run.words, shards) for word in part):
             order[run.words[word]] = number

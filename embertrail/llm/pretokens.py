@@ -193,10 +193,13 @@ def split_words(text: str | None) -> list[str]:
 
 
 def runs(
-    batches: Iterator[pa.RecordBatch], find: Callable = byte_level_words, classes: np.ndarray | None = None
+    batches: Iterator[pa.RecordBatch],
+    find: Callable = byte_level_words,
+    classes: np.ndarray | None = None,
+    limit: int = RUN_BYTES,
 ) -> Iterator[Run]:
-    """Runs of about ``RUN_BYTES`` of text."""
-    for docs in slices(batches, limit=RUN_BYTES):
+    """Runs of about ``limit`` bytes of text."""
+    for docs in slices(batches, limit=limit):
         yield Run(docs, find, classes)
 
 
