@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from embertrail.functions.ip import BUCKET_BITS
 from embertrail.functions.localtime import day_name, hour_of_day, time_of_day_lookup, to_local_time
 from embertrail.operators.geo import locate, with_coverage
+from embertrail.operators.nearest import nearest_in_time
 from embertrail.operators.sizing import DEFAULT_BROADCAST_MAX_ROWS
 from embertrail.operators.views import computed_once
 
@@ -42,14 +43,15 @@ def geo_bucketed_range_join(view: DataFrame, locations: DataFrame, **kw) -> Data
     )
 
 
-def label_time_of_day(rows: DataFrame, local_col: str, tod: DataFrame) -> DataFrame:
+def label_time_of_day(rows: DataFrame, local_col: str, tod: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``hour`` of ``local_col`` and its ``tod_name`` from the 24-row lookup.
 
-    The lookup has a fixed 24 rows, so it is always broadcast.
+    The lookup has a fixed 24 rows, so it is always broadcast.  With ``how``
+    as ``left``, rows without a local time stay.
     """
     with_hour = rows.withColumn(_HOUR, hour_of_day(F.col(local_col)))
     lookup = F.broadcast(tod.select(F.col("hour").alias("__tod_hour"), "tod_name"))
-    return with_hour.join(lookup, with_hour[_HOUR] == lookup["__tod_hour"], "inner").drop("__tod_hour")
+    return with_hour.join(lookup, with_hour[_HOUR] == lookup["__tod_hour"], how).drop("__tod_hour")
 
 
 def time_of_day_join(located_with_local: DataFrame, tod: DataFrame) -> DataFrame:
@@ -110,6 +112,31 @@ def enrich(
     )
 
 
+def locate_by_gamer(events: DataFrame, enriched: DataFrame, tod: DataFrame | None = None) -> DataFrame:
+    """Place events without an address where their gamer was at the nearest enriched event.
+
+    ``events`` has ``gamer_name``, ``game_event_name`` and ``game_event_utc``;
+    every row stays.  ``evidence_utc`` is the time of the enriched event, which
+    may lie before or after at any distance.  Of equally near ones the earlier
+    counts, then the first by zone, country, region and city, nulls last.
+    Local time, weekday and label are those of the event itself in that zone.
+    """
+    places = ("gamer_ltz_name", "country", "region", "city")
+    ranked = [part for c in places for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    evidence = enriched.select("gamer_name", "game_event_utc", F.struct(*ranked).alias("value"))
+    found = nearest_in_time(events, evidence, "gamer_name", "game_event_utc")
+    placed = events.join(found, ["gamer_name", "game_event_utc"], "left").select(
+        "gamer_name",
+        "game_event_name",
+        "game_event_utc",
+        F.col("nearest.at").alias("evidence_utc"),
+        *(F.col(f"nearest.value.{c}").alias(c) for c in ("city", "region", "country", "gamer_ltz_name")),
+    )
+    local = placed.withColumn("game_event_ltz", to_local_time(F.col("game_event_utc"), F.col("gamer_ltz_name")))
+    labelled = label_time_of_day(local, "game_event_ltz", tod or time_of_day_lookup(events.sparkSession), "left")
+    return labelled.select(*local.columns, day_name(F.col("game_event_ltz")).alias("dow_name"), "tod_name")
+
+
 def unlocated_events(view: DataFrame, locations: DataFrame, **kw) -> DataFrame:
     """View rows that enrichment drops, each with the first reason that applies.
 

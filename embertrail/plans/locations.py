@@ -11,8 +11,9 @@ from embertrail.functions.ip import parse_ip
 from embertrail.functions.localtime import time_of_day_lookup
 from embertrail.operators import enrich as enrichment
 from embertrail.operators import geo
-from embertrail.plans.raw_logs import VIEW_LOGS_CURRENT_SQL, current_view
-from embertrail.sources.tables import LOCATIONS_TABLE, read_table
+from embertrail.plans.raw_logs import VARIANT_PROJECT_SQL, VIEW_LOGS_CURRENT_SQL, current_view, variant_project
+from embertrail.sources.tables import LOCATIONS_TABLE, read_table, write_table
+from embertrail.workspace import new_run_dir
 
 # Looked up unless another address is given.
 PROBE_ADDRESS = "100.41.16.160"
@@ -79,6 +80,22 @@ def unlocated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment.unlocated_events(current_view(spark, tables_dir), locations(spark, tables_dir))
 
 
+def locate_legacy_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Recover the old feed's events, which carry no address, as a table of their own.
+
+    Each is placed where its gamer was at the nearest event of the current feed.
+    """
+    work = work_dir or new_run_dir(spark, "locate_legacy_events")
+    legacy = variant_project(spark, tables_dir).where("agent IS NOT NULL AND ip_address IS NULL").select(
+        F.col("user_login").alias("gamer_name"),
+        F.col("user_event").alias("game_event_name"),
+        F.col("datetime_iso8601").alias("game_event_utc"),
+    )
+    recovered = enrichment.locate_by_gamer(legacy, enrich_logs(spark, tables_dir))
+    write_table(recovered, f"{work}/recovered_events")
+    return spark.read.parquet(f"{work}/recovered_events")
+
+
 def overlapping_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of ranges sharing at least one address."""
     return geo.overlapping_ranges(locations(spark, tables_dir))
@@ -169,6 +186,30 @@ SELECT ip_address, user_login AS gamer_name, user_event AS game_event_name, date
 FROM ({GEO_BUCKETED_RANGE_JOIN_SQL}) WHERE local_time IS NOT NULL
 """
 
+# Legacy records without an address, each with the place of its gamer's nearest enriched event.
+LOCATE_LEGACY_EVENTS_SQL = f"""
+WITH legacy AS (
+  SELECT user_login AS gamer_name, user_event AS game_event_name, datetime_iso8601 AS game_event_utc
+  FROM ({VARIANT_PROJECT_SQL}) WHERE agent IS NOT NULL AND ip_address IS NULL
+), known AS MATERIALIZED (
+  SELECT DISTINCT gamer_name, game_event_utc AS evidence_utc, city, region, country, gamer_ltz_name FROM ({ENRICH_LOGS_SQL})
+), placed AS (
+  SELECT l.game_event_utc, k.* FROM (SELECT DISTINCT gamer_name, game_event_utc FROM legacy) l JOIN known k USING (gamer_name)
+  WHERE l.game_event_utc IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY gamer_name, l.game_event_utc
+    ORDER BY abs(epoch_us(l.game_event_utc) - epoch_us(evidence_utc)), evidence_utc,
+             gamer_ltz_name NULLS LAST, country NULLS LAST, region NULLS LAST, city NULLS LAST) = 1
+), timed AS (
+  SELECT l.*, evidence_utc, city, region, country, gamer_ltz_name,
+         timezone(gamer_ltz_name, timezone('UTC', game_event_utc)) AS game_event_ltz
+  FROM legacy l LEFT JOIN placed p USING (gamer_name, game_event_utc)
+)
+SELECT *, strftime(game_event_ltz, '%a') AS dow_name,
+       CASE WHEN game_event_ltz IS NOT NULL THEN {TIME_OF_DAY_CASE_SQL.format(h='hour(game_event_ltz)')} END AS tod_name
+FROM timed
+"""
+
 # View rows enrichment drops, with the first reason.
 UNLOCATED_EVENTS_SQL = f"""
 SELECT user_login, user_event, datetime_iso8601, ip_address,
