@@ -36,15 +36,16 @@ def value_digest(record: Column) -> Column:
 def _read_records(files: DataFrame, path: str) -> DataFrame:
     """Parse all staged files once: name, version, reason if rejected, and digest, text and event key of each record."""
 
-    def entry(record: Column) -> Column:
+    def entry(both: Column) -> Column:
+        record = both["records"]
         fields = staging.typed_fields(record)
         key = (fields[c] for c in ("user_login", "datetime_iso8601", "user_event"))
         return F.struct(
-            value_digest(record).alias("value"), F.to_json(record).alias("raw_log"), *(k.alias(n) for k, n in zip(key, EVENT_KEY))
+            value_digest(record).alias("value"), both["texts"].alias("raw_log"), *(k.alias(n) for k, n in zip(key, EVENT_KEY))
         )
 
     parsed = staging.parsed_files(files.select(*staging.STAGE_COLUMNS))
-    parsed.select("file_name", "last_modified", "reason", F.transform("records", entry).alias("records")).write.parquet(path)
+    parsed.select("file_name", "last_modified", "reason", F.transform(F.arrays_zip("records", "texts"), entry).alias("records")).write.parquet(path)
     return files.sparkSession.read.parquet(path)
 
 

@@ -67,7 +67,7 @@ def stage_scan_json(spark: SparkSession, tables_dir: str, work_dir: str | None =
     """
     work = work_dir or new_run_dir(spark, "stage_scan_json")
     files = spread_input(staged_files(spark, tables_dir))
-    outcome = loading.stage_outcome(files, loading.record_text, f"{work}/scanned_files")
+    outcome = loading.stage_outcome(files, "texts", f"{work}/scanned_files")
     staging.rejected_files(outcome).write.parquet(f"{work}/rejected_files")
     rows = outcome.where("reason IS NULL").select("file_name", F.posexplode("rows").alias("place", "record"))
     return rows.select("file_name", (F.col("place") + 1).cast("bigint").alias("position"), "record")

@@ -104,7 +104,7 @@ def catch_up(
     stamp = truncate_to_second(F.lit(clock).cast("timestamp"))
     outcome = loading.stage_outcome(
         due_files(files, loading.read_history(spark, history), prefix),
-        lambda record, position: loading.typed_row(record, position, F.col("file_name"), stamp),
+        loading.typed_rows(stamp),
         staging_path,
     )
     typed = outcome.where("reason IS NULL").select(F.inline("rows"))
@@ -158,10 +158,10 @@ def erased_files(files: DataFrame, names: Sequence[str]) -> DataFrame:
     gzipped if they were.
     """
     parsed = staging.parsed_files(files.select(*staging.STAGE_COLUMNS))
-    left = F.filter("records", lambda record: ~same_gamer(field_text(record, "user_login"), names))
+    left = F.filter(F.arrays_zip("records", "texts"), lambda both: ~same_gamer(field_text(both["records"], "user_login"), names))
     counted = parsed.select("*", F.explode(F.array(left)).alias("__left"))
     removed = F.coalesce(F.size("records") - F.size("__left"), F.lit(0))
-    text = F.when(removed > 0, F.concat(F.lit("["), F.array_join(F.transform("__left", lambda record: F.to_json(record)), ","), F.lit("]")))
+    text = F.when(removed > 0, F.concat(F.lit("["), F.array_join("__left.texts", ","), F.lit("]")))
     written = text.cast("binary")
     packed = F.pandas_udf(_gzipped, "binary")(F.when(staging.is_gzip_name(F.col("file_name")), written))
     return counted.select(

@@ -80,19 +80,17 @@ def files_not_loaded(files: DataFrame, history: DataFrame) -> DataFrame:
     return spread_input(files).join(waiting, F.col("file_name").eqNullSafe(F.col("__waiting")), "left_semi")
 
 
-def record_text(record: Column, position: Column) -> Column:
-    """A record as JSON text, as the raw table holds it."""
-    return F.to_json(record)
+def stage_outcome(files: DataFrame, rows: str | Column, staging_path: str) -> DataFrame:
+    """Parse files once and write (file, outcome, loaded rows) to ``staging_path``.
 
-
-def stage_outcome(files: DataFrame, record_expr, staging_path: str) -> DataFrame:
-    """Parse files once and write (file, outcome, loaded rows) to ``staging_path``."""
+    ``rows`` makes a file's rows of its ``records`` or ``texts``.
+    """
     parsed = parsed_files(files.select(*STAGE_COLUMNS), spread=False)
     outcome = parsed.select(
         "file_name",
         "last_modified",
         "reason",
-        F.transform(F.col("records"), lambda rec, i: record_expr(rec, i + 1)).alias("rows"),
+        (F.col(rows) if isinstance(rows, str) else rows).alias("rows"),
     )
     outcome.write.mode("errorifexists").parquet(staging_path)
     return outcome.sparkSession.read.parquet(staging_path)
@@ -115,13 +113,13 @@ def history_rows(outcome: DataFrame, loaded_at: Column) -> DataFrame:
 
 def _append_load(
     files: DataFrame,
-    record_expr,
+    rows: str | Column,
     target_path: str,
     history_path: str,
     staging_path: str,
     clock: dt.datetime,
 ) -> DataFrame:
-    outcome = stage_outcome(files, record_expr, staging_path)
+    outcome = stage_outcome(files, rows, staging_path)
     accepted = outcome.where(F.col("reason").isNull())
     if isinstance(outcome.schema["rows"].dataType.elementType, T.StructType):
         appended = accepted.select(F.inline(F.col("rows")))
@@ -148,7 +146,7 @@ def copy_into_raw(
     status, row counts and first error.  Returns the appended rows.
     """
     picked = spread_input(files.where(F.col("file_name").startswith(prefix)) if prefix else files)
-    return _append_load(picked, record_text, raw_path, history_path, staging_path, clock)
+    return _append_load(picked, "texts", raw_path, history_path, staging_path, clock)
 
 
 def copy_into_incremental(
@@ -162,18 +160,21 @@ def copy_into_incremental(
 ) -> DataFrame:
     """:func:`copy_into_raw` over the files the history does not show as loaded."""
     picked = files_not_loaded(files.where(F.col("file_name").startswith(prefix)), history)
-    return _append_load(picked, record_text, raw_path, history_path, staging_path, clock)
+    return _append_load(picked, "texts", raw_path, history_path, staging_path, clock)
 
 
-def typed_row(record: Column, position: Column, file_name: Column, load_ltz: Column) -> Column:
-    """Struct of the typed table's columns for one record."""
-    fields = typed_fields(record)
-    return F.struct(
-        file_name.alias("log_file_name"),
-        position.cast("bigint").alias("log_file_row_id"),
-        load_ltz.alias("load_ltz"),
-        *[expr.alias(name) for name, expr in fields.items()],
-    )
+def typed_rows(load_ltz: Column) -> Column:
+    """A file's records as structs of the typed table's columns."""
+
+    def typed_row(record: Column, i: Column) -> Column:
+        return F.struct(
+            F.col("file_name").alias("log_file_name"),
+            (i + 1).cast("bigint").alias("log_file_row_id"),
+            load_ltz.alias("load_ltz"),
+            *[expr.alias(name) for name, expr in typed_fields(record).items()],
+        )
+
+    return F.transform("records", typed_row)
 
 
 def copy_into_transform(
@@ -189,7 +190,7 @@ def copy_into_transform(
     load_ltz = truncate_to_second(F.lit(clock).cast("timestamp"))
     return _append_load(
         files_not_loaded(files.where(F.col("file_name").startswith(prefix)), history),
-        lambda rec, pos: typed_row(rec, pos, F.col("file_name"), load_ltz),
+        typed_rows(load_ltz),
         typed_path,
         history_path,
         staging_path,

@@ -50,6 +50,8 @@ REASON_UTF8 = "not valid UTF-8"
 # A VARIANT holds 128 MiB, and its encoding can be some times longer than the
 # text, so an array from this length on is parsed element by element.
 LARGE_TEXT_BYTES = 16 << 20
+# A VARIANT rounds integers from this many digits on; their records keep the text they came with.
+LONG_INTEGER = "[0-9]{39}"
 
 REASON_JSON = "not exactly one strict JSON value (trailing content, duplicate key, leading zero or syntax)"
 
@@ -111,13 +113,13 @@ def decoded_files(files: DataFrame, split_arrays: bool = False) -> DataFrame:
 
     One pass over the files: only the bodies of ``.gz`` files are handed to
     Python for decompression; every other body stays on the JVM.  With
-    ``split_arrays`` very large texts go there too, and come back as
+    ``split_arrays`` texts that are very large or have very long integers go there too, and come back as
     ``elements`` (the texts of the array's elements, still to be checked)
     instead of as ``text``, which is then empty.
     """
     packed = is_gzip_name(F.col("file_name"))
-    large = F.octet_length("body") >= LARGE_TEXT_BYTES
-    handed = packed | large if split_arrays else packed
+    apart = (F.octet_length("body") >= LARGE_TEXT_BYTES) | F.col("body").cast("string").rlike(LONG_INTEGER)
+    handed = packed | apart if split_arrays else packed
     opened = files.withColumn("__opened", _opener(split_arrays)(F.when(handed, F.col("body")), packed))
     data = F.when(handed, F.col("__opened.data")).otherwise(F.col("body"))
     raw_text = data.cast("string")
@@ -131,11 +133,12 @@ def decoded_files(files: DataFrame, split_arrays: bool = False) -> DataFrame:
 
 
 def _opener(split_arrays: bool):
-    """A pandas UDF: bodies, gunzipped where ``packed`` (null if that fails), and the elements of very large arrays."""
+    """A pandas UDF: bodies, gunzipped where ``packed`` (null if that fails), and the elements of arrays to be split."""
+    long_integer = re.compile(LONG_INTEGER.encode())
 
     def open_one(body: bytes | None, packed: bool) -> tuple[bytes | None, list[str] | None]:
         data = _gunzip_one(body) if packed and body is not None else body
-        if split_arrays and data is not None and len(data) >= LARGE_TEXT_BYTES:
+        if split_arrays and data is not None and (len(data) >= LARGE_TEXT_BYTES or long_integer.search(data)):
             try:
                 return b"", _array_elements(data.decode())
             except UnicodeDecodeError:
@@ -173,12 +176,13 @@ def _array_elements(text: str | None) -> list[str] | None:
 
 
 def parsed_files(files: DataFrame, spread: bool = True) -> DataFrame:
-    """Per file: ``reason`` when rejected, else ``records`` (array of VARIANT, in file order).
+    """Per file: ``reason`` when rejected, else ``records`` (array of VARIANT, in file order) and their ``texts``.
 
     Files of a table with few partitions are spread over the cores first,
     unless the caller did so.  An array too large for one VARIANT is split
     first and each element parsed by itself, so only single records are
-    bound to that size.
+    bound to that size.  The text of a record with a very long integer is the
+    one in the file, since a VARIANT rounds it.
     """
     decoded = decoded_files(spread_input(files) if spread else files, split_arrays=True)
     parsed = decoded.select(
@@ -191,18 +195,29 @@ def parsed_files(files: DataFrame, spread: bool = True) -> DataFrame:
     valid = wrapped_is_valid(whole, F.col("text")) | F.coalesce(F.forall(split, lambda record: record.isNotNull()), F.lit(False))
     value = F.try_variant_get(whole, "$[0]", "variant")
     records = F.coalesce(split, F.try_variant_get(value, "$", "array<variant>"), F.array(value))
+    accepted = F.when(F.col("reason").isNull() & valid, records)
+
+    def text(record: Column, position: Column) -> Column:
+        given = F.get("elements", position)
+        return F.when(given.rlike(LONG_INTEGER), given).otherwise(F.to_json(record))
+
     return parsed.select(
         *files.columns,
         F.coalesce(F.col("reason"), F.when(~valid, F.lit(REASON_JSON))).alias("reason"),
-        F.when(F.col("reason").isNull() & valid, records).alias("records"),
+        accepted.alias("records"),
+        F.transform(accepted, text).alias("texts"),
     )
 
 
 def file_records(parsed: DataFrame) -> DataFrame:
     """One row per record of each accepted file: file columns, 1-based ``position``, ``record`` VARIANT."""
-    keep = [c for c in parsed.columns if c not in ("reason", "records", "body")]
+    return _one_row_each(parsed, "records")
+
+
+def _one_row_each(parsed: DataFrame, column: str) -> DataFrame:
+    keep = [c for c in parsed.columns if c not in ("reason", "records", "texts", "body")]
     return parsed.where(F.col("reason").isNull()).select(
-        *keep, F.posexplode(F.col("records")).alias("__pos", "record")
+        *keep, F.posexplode(F.col(column)).alias("__pos", "record")
     ).select(*keep, (F.col("__pos") + 1).cast("bigint").alias("position"), "record")
 
 
@@ -213,9 +228,12 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 def scan_json(files: DataFrame) -> DataFrame:
     """Records of staged JSON files in place: file_name, position, record as JSON text."""
-    return file_records(parsed_files(files.select(*STAGE_COLUMNS))).select(
-        "file_name", "position", F.to_json(F.col("record")).alias("record")
-    )
+    return record_texts(parsed_files(files.select(*STAGE_COLUMNS)))
+
+
+def record_texts(parsed: DataFrame) -> DataFrame:
+    """One row per record of each accepted file: file_name, 1-based position, record as JSON text."""
+    return _one_row_each(parsed, "texts").select("file_name", "position", "record")
 
 
 def typed_fields(record: Column) -> dict[str, Column]:

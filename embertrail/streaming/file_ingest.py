@@ -91,7 +91,7 @@ def ingest_batch(
     """Write one batch of staged files to the typed and rejects tables; return its typed rows."""
     spark = batch.sparkSession
     load_time = clock or dt.datetime.now(dt.timezone.utc)
-    parsed = staging.parsed_files(batch.select(*staging.STAGE_COLUMNS)).persist()
+    parsed = staging.parsed_files(batch.select(*staging.STAGE_COLUMNS)).drop("texts").persist()
     try:
         records = staging.file_records(parsed).drop("last_modified")
         typed = staging.typed_records(records, F.lit(load_time).cast("timestamp"))

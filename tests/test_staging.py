@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from embertrail.plans import upkeep
 from embertrail.sources import loading, staging
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -83,6 +84,23 @@ def test_splitting_accepts_no_more_than_a_whole_parse(spark, monkeypatch):
     test_records_and_positions(spark)
 
 
+def test_long_integers_keep_their_digits(spark, work):
+    long = 12345678901234567890123456789012345678901
+    records = [{"id": long, "user_login": "a"}, {"user_login": "b", "id": [-long, {"x": 10**38 - 1}]}, {"user_login": "c"}]
+    body = json.dumps(records, indent=1).encode()
+    files = files_df(spark, [("l/plain.json", body), ("l/packed.json.gz", gzip.compress(body)), ("l/lone.json", str(long).encode()), ("l/bad.json", body + b"]")])
+    got = {(r.file_name, r.position): json.loads(r.record) for r in staging.scan_json(files).collect()}
+    want = {(name, i + 1): rec for name in ("l/plain.json", "l/packed.json.gz") for i, rec in enumerate(records)}
+    assert got == want | {("l/lone.json", 1): long}
+    left = staging.scan_json(upkeep.erased_files(files, ["B"])).collect()
+    assert {(r.file_name, r.position): json.loads(r.record) for r in left if r.file_name != "l/lone.json"} == {
+        (name, i + 1): rec for name in ("l/plain.json", "l/packed.json.gz") for i, rec in enumerate([records[0], records[2]])
+    }
+    loading.copy_into_raw(files, f"{work}/raw", f"{work}/history", f"{work}/staging", dt.datetime(2025, 1, 1))
+    loaded = [json.loads(r.raw_log) for r in loading.read_loaded(spark, f"{work}/raw", f"{work}/history").collect()]
+    assert sorted(map(str, loaded)) == sorted(map(str, [*records, *records, long]))
+
+
 @pytest.mark.parametrize("text", ["[]", " [ 1 , [2,3],{\"a\":\"],[\"} ]\n", '["x"]', "[1,]", "[1", "[1] 2", "[,1]", "{}", "", "[1 2]"])
 def test_array_elements_agree_with_a_whole_parse(text):
     try:
