@@ -112,7 +112,7 @@ def enrich(
     )
 
 
-def locate_by_gamer(events: DataFrame, enriched: DataFrame, tod: DataFrame | None = None) -> DataFrame:
+def locate_by_gamer(events: DataFrame, enriched: DataFrame, work_dir: str, tod: DataFrame | None = None) -> DataFrame:
     """Place events without an address where their gamer was at the nearest enriched event.
 
     ``events`` has ``gamer_name``, ``game_event_name`` and ``game_event_utc``;
@@ -124,7 +124,7 @@ def locate_by_gamer(events: DataFrame, enriched: DataFrame, tod: DataFrame | Non
     places = ("gamer_ltz_name", "country", "region", "city")
     ranked = [part for c in places for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
     evidence = enriched.select("gamer_name", "game_event_utc", F.struct(*ranked).alias("value"))
-    found = nearest_in_time(events, evidence, "gamer_name", "game_event_utc")
+    found = nearest_in_time(events, evidence, "gamer_name", "game_event_utc", f"{work_dir}/instants")
     placed = events.join(found, ["gamer_name", "game_event_utc"], "left").select(
         "gamer_name",
         "game_event_name",

@@ -91,7 +91,7 @@ def locate_legacy_events(spark: SparkSession, tables_dir: str, work_dir: str | N
         F.col("user_event").alias("game_event_name"),
         F.col("datetime_iso8601").alias("game_event_utc"),
     )
-    recovered = enrichment.locate_by_gamer(legacy, enrich_logs(spark, tables_dir))
+    recovered = enrichment.locate_by_gamer(legacy, enrich_logs(spark, tables_dir), work)
     write_table(recovered, f"{work}/recovered_events")
     return spark.read.parquet(f"{work}/recovered_events")
 
