@@ -3,8 +3,9 @@
 Pages are cut into text blocks, and what the markup names as navigation,
 adverts, forms, comments and the like is left out.  Each page is then aligned
 with those nearest to it by URL on the same host: lines that they have too, in
-the same order, are the site's and not the page's, and go too.  The text
-inside a page's article is its own and is never judged by its neighbours.
+the same order, are the site's and not the page's, and go too.  Articles may
+share passages of their own, so inside an article its parts are judged whole: a
+box or a teaser goes if all of its lines are the site's.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import html as entities
 import re
 from bisect import bisect_left
 from collections import Counter, deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -40,6 +41,10 @@ INLINE = frozenset(
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Elements that are parts of an article, each judged as a whole.
+BOXES = frozenset(["div", "section"])
+PARTS = BOXES | {"article", "main"}
+
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Class names and ids that mark what is not article text.  Other names may contain
@@ -80,6 +85,22 @@ class _Tag(NamedTuple):
     attributes: str
 
 
+class _Open(NamedTuple):
+    """An element not yet closed, with the state and part of the text around it."""
+
+    name: str
+    state: str
+    part: int
+
+
+class Block(NamedTuple):
+    """A block of text; ``part`` numbers the innermost part of the page that it is in, -1 for one with the title."""
+
+    line: str
+    state: str
+    part: int
+
+
 def _tag_ends(page: str) -> Callable[[int], int]:
     """A function that tells where a tag ends whose attributes begin at a place; -1 if it never does.
 
@@ -135,12 +156,12 @@ def _tokens(page: str) -> Iterator[str | _Tag]:
         yield _Tag(name, bool(tag[1]), page[tag.end() : end - 1])
 
 
-def _left_open(tag: str, stack: list[tuple[str, str]]) -> int | None:
+def _left_open(tag: str, stack: list[_Open]) -> int | None:
     """Place in ``stack`` of the element that a new ``tag`` ends, as paragraphs and list items need no end tag."""
     ended, between = _ENDS.get(tag, (frozenset(), frozenset()))
     found = None
     for i in range(len(stack) - 1, -1, -1):
-        name = stack[i][0]
+        name = stack[i].name
         if name in ended:
             return i
         if name == "p" and found is None:
@@ -165,23 +186,26 @@ def _is_boilerplate(tag: str, attributes: str) -> bool:
     return False
 
 
-def page_blocks(page: str | None) -> list[tuple[str, str]]:
+def page_blocks(page: str | None) -> list[Block]:
     """Text blocks of a page in order, each ``own`` (in its article), ``open`` or ``dropped``.
 
     Character references are decoded and white space within a block is one
-    space.  A header inside the article belongs to it.
+    space.  A header inside the article belongs to it.  Only a page without an
+    article has open blocks.
     """
-    blocks: list[tuple[str, str]] = []
+    blocks: list[Block] = []
     text: list[str] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[_Open] = []
     there: Counter[str] = Counter()
-    state = "open"
+    state, part, parts = "open", 0, 0
+    boxes: set[int] = set()
+    titled: set[int] = set()
 
     def close_block() -> None:
         line = " ".join(entities.unescape("".join(text)).split())
         text.clear()
         if line:
-            blocks.append((line, state))
+            blocks.append(Block(line, state, part))
 
     for token in _tokens(page or ""):
         if isinstance(token, str):
@@ -195,17 +219,23 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
         close_block()
         depth = None
         if token.closes and there[tag]:
-            depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag)
+            depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i].name == tag)
         elif not token.closes and tag not in INLINE and any(there[name] for name in ("p", *_ENDS.get(tag, ((), ()))[0])):
             depth = _left_open(tag, stack)
         if depth is not None:
-            state = stack[depth][1]
-            there.subtract(name for name, _ in stack[depth:])
+            _, state, part = stack[depth]
+            there.subtract(element.name for element in stack[depth:])
             del stack[depth:]
         if token.closes or tag in EMPTY or token.attributes.rstrip().endswith("/"):
             continue
-        stack.append((tag, state))
+        stack.append(_Open(tag, state, part))
         there[tag] += 1
+        if tag in PARTS:
+            part = parts = parts + 1
+            if tag in BOXES:
+                boxes.add(part)
+        elif tag == "h1" and part in boxes:
+            titled.add(part)
         if state in ("open", "own"):
             heading = state == "own" and (tag == "header" or tag in HEADINGS)
             if not heading and _is_boilerplate(tag, token.attributes):
@@ -218,9 +248,10 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             state = "held"
     close_block()
     # An article within an element that its name would drop counts if the page has no other text.
-    other = any(state in ("own", "open") for _, state in blocks)
-    final = {"own": "own", "open": "open", "held": "dropped" if other else "own"}
-    return [(line, final.get(state, "dropped")) for line, state in blocks]
+    states = {block.state for block in blocks}
+    held = "own" if states.isdisjoint(["own", "open"]) else "dropped"
+    final = {"own": "own", "open": "dropped" if "own" in states else "open", "held": held}
+    return [Block(line, final.get(state, "dropped"), -1 if part in titled else part) for line, state, part in blocks]
 
 
 def _lengths(lines: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -250,6 +281,12 @@ def shared_lines(lines: list[int], other: list[int]) -> list[int]:
     return _common(a[places], b[np.isin(b, a)], places)
 
 
+def _matches(lines: list[int], near: list[list[int]]) -> list[list[int]]:
+    """For each of the pages ``near`` that shares any of the ``lines``, the places of those."""
+    wanted = set(lines)
+    return [shared_lines(lines, other) for other in near if not wanted.isdisjoint(other)]
+
+
 def _page_hash() -> Column:
     return F.xxhash64("url", "html")
 
@@ -267,7 +304,7 @@ def site_places(lines: list[int], sizes: list[int], near: list[list[int]]) -> li
     the site's.  So is one that fewer have, unless one of them has most of the
     text left: then it is another version of this page and not a sign of the site.
     """
-    found = [places for other in near if (places := shared_lines(lines, other))]
+    found = _matches(lines, near)
     counts = np.bincount([place for places in found for place in places], minlength=len(lines))
     site = counts >= max(1, min(len(found), 2), (len(found) + 1) // 2)
     left = np.where(site, 0, sizes)
@@ -278,16 +315,37 @@ def site_places(lines: list[int], sizes: list[int], near: list[list[int]]) -> li
     return np.flatnonzero(gone).tolist()
 
 
+def site_parts(lines: list[int], sizes: list[int], parts: Sequence[int], near: list[list[int]]) -> list[int]:
+    """Places in an article's ``lines`` of its parts that are wholly the site's, judged by the pages ``near``.
+
+    Each line of such a part is on half of these pages, and on two at least.
+    Pages that have most of the article are versions of it and no sign of the
+    site.  The part with the title stays, and so does an article with no line
+    of its own.
+    """
+    size, counts = np.array(sizes), np.zeros(len(lines), np.int64)
+    versions = 0
+    for places in _matches(lines, near):
+        if 2 * size[places].sum() > size.sum():
+            versions += 1
+        else:
+            counts[places] += 1
+    site = counts >= max(2, (len(near) - versions + 1) // 2)
+    kept = {-1, *(part for part, gone in zip(parts, site.tolist()) if not gone)}
+    places = [i for i, part in enumerate(parts) if part not in kept]
+    return places if len(places) < len(lines) else []
+
+
 _OUTLINE_TYPES = {
     "host": pa.string(),
     "path": pa.string(),
     "page_hash": pa.int64(),
     "text": pa.int64(),
-    "judged": pa.bool_(),
     "lines": pa.list_(pa.int64()),
     "sizes": pa.list_(pa.int32()),
+    "parts": pa.list_(pa.int32()),
 }
-_OUTLINE = "host string, path string, page_hash bigint, text bigint, judged boolean, lines array<bigint>, sizes array<int>"
+_OUTLINE = "host string, path string, page_hash bigint, text bigint, lines array<bigint>, sizes array<int>, parts array<int>"
 
 
 def _line_hash(line: str) -> int:
@@ -298,8 +356,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
     """Host, path and lines of each page that has any.
 
     ``lines`` are hashes, and ``sizes`` their lengths, 0 for dropped ones.
-    ``text`` is a hash of the lines not dropped; a page is ``judged`` by others
-    if it has no article.
+    ``text`` is a hash of the lines not dropped, and ``parts`` are the parts of
+    an article that these are in, none if the page has no article.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,10 +369,10 @@ def _outlines(pages: DataFrame) -> DataFrame:
                         (
                             *_address(url),
                             page_hash,
-                            _line_hash("\n".join(line for line, state in blocks if state != "dropped")),
-                            all(state != "own" for _, state in blocks),
-                            [_line_hash(line) for line, _ in blocks],
-                            [len(line) if state != "dropped" else 0 for line, state in blocks],
+                            _line_hash("\n".join(block.line for block in blocks if block.state != "dropped")),
+                            [_line_hash(block.line) for block in blocks],
+                            [len(block.line) if block.state != "dropped" else 0 for block in blocks],
+                            [block.part for block in blocks if block.state == "own"],
                         )
                     )
             columns = zip(*rows) if rows else [[]] * len(_OUTLINE_TYPES)
@@ -365,20 +423,23 @@ def _edges(leads: DataFrame) -> list[tuple[int, int, int]]:
 
 
 class _Run(NamedTuple):
-    """Neighbouring pages of a host with the same text; ``pages`` are those to be judged here."""
+    """Neighbouring pages of a host with the same text; ``pages`` are those to be judged here, by their parts."""
 
     host: str
     text: int
     lines: list[int]
     sizes: list[int]
-    pages: list[int]
+    pages: dict[tuple[int, ...], list[int]]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for (host, text), same in groupby(rows, lambda row: (row["host"], row["text"])):
         first = next(same)
-        pages = [row["page_hash"] for row in chain([first], same) if row["judged"]]
+        pages: dict[tuple[int, ...], list[int]] = {}
+        for row in chain([first], same):
+            if row["judged"]:
+                pages.setdefault(tuple(row["parts"]), []).append(row["page_hash"])
         yield _Run(host, text, first["lines"], first["sizes"], pages)
 
 
@@ -397,10 +458,12 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if here is None or not here.pages:
             continue
         near = [x.lines for x in around if x and x.host == here.host and x.text != here.text]
-        kept = [(line, size) for line, size in zip(here.lines, here.sizes) if size]
-        if places := site_places([line for line, _ in kept], [size for _, size in kept], near):
-            pages.extend(here.pages)
-            shared.extend([places] * len(here.pages))
+        lines = [line for line, size in zip(here.lines, here.sizes) if size]
+        sizes = [size for size in here.sizes if size]
+        for parts, same in here.pages.items():
+            if places := site_parts(lines, sizes, parts, near) if parts else site_places(lines, sizes, near):
+                pages.extend(same)
+                shared.extend([places] * len(same))
         if len(pages) >= 1000:
             yield batch()
             pages, shared = [], []
@@ -408,7 +471,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def site_lines(pages: DataFrame) -> DataFrame:
-    """Lines of the site on pages without an article: page_hash and their places among the lines not dropped.
+    """Lines of the site on each page that has any: page_hash and their places among the lines not dropped.
 
     Pages are sorted by host and path over all tasks, so a host with very many
     pages is spread out.  Each part of that order also gets the nearest pages
@@ -421,21 +484,17 @@ def site_lines(pages: DataFrame) -> DataFrame:
     edges = _edges(leads)
     wanted = pages.sparkSession.createDataFrame(edges, "part int, run bigint, needed_by int")
     beside = leads.join(F.broadcast(wanted), ["part", "run"]).withColumns({"part": F.col("needed_by"), "judged": F.lit(False)})
-    columns = ["part", *order, "text", "judged", "lines", "sizes"]
+    columns = ["part", *order, "text", "judged", "lines", "sizes", "parts"]
     parts = 1 + (outlines.agg(F.max("part")).first()[0] or 0)
-    dealt = outlines.select(columns).unionByName(beside.select(columns)).repartitionById(parts, "part")
+    dealt = outlines.withColumn("judged", F.lit(True)).select(columns).unionByName(beside.select(columns)).repartitionById(parts, "part")
     runs = dealt.sortWithinPartitions(*order)
     return runs.mapInArrow(_compared, "page_hash bigint, shared array<int>").dropDuplicates(["page_hash"])
 
 
 def main_text(page: str | None, shared: list[int] | None) -> str:
-    """The blocks of the page's article, or else its open blocks without the ``shared`` ones."""
-    blocks = page_blocks(page)
-    own = [line for line, state in blocks if state == "own"]
-    if own:
-        return "\n".join(own)
+    """The blocks of the page's article, or else its open blocks, without the ``shared`` ones."""
     site = set(shared or ())
-    lines = [line for line, state in blocks if state == "open"]
+    lines = [block.line for block in page_blocks(page) if block.state != "dropped"]
     return "\n".join(line for i, line in enumerate(lines) if i not in site)
 
 
@@ -445,7 +504,6 @@ def extract(pages: DataFrame) -> DataFrame:
     Null and empty pages, and pages without any text, have the text "".
     Pages without a URL are compared with each other.
     """
-    # Pages with an article need no neighbour, but are neighbours themselves.
     shared = settle(site_lines(pages), "site-lines").withColumnRenamed("page_hash", "shared_hash")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

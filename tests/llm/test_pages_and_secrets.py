@@ -82,6 +82,24 @@ def test_short_stories_keep_no_menus_and_versions_keep_their_story(spark):
     assert found == expected | {20: "Note 0.", 21: "Note 1."}
 
 
+def test_boxes_of_the_site_inside_articles_go_and_shared_passages_stay(spark):
+    teaser = "<article><h2>Our app</h2><p>Read us on the way.</article>"
+    stories = [f"Letter {i} tells much that is new" + " and long" * 9 for i in range(6)]
+    pages = [
+        f"<main><div><h1>Weekly letter</h1></div><article><p>{story}<p>Yours truly"
+        f"<div>Follow our channel</div><div>Note {i}</div></article>{teaser}</main>"
+        for i, story in enumerate(stories)
+    ]
+    rows = [(i, f"http://news.example/{i}", page) for i, page in enumerate(pages)]
+    # Hosts with one page, and with nothing but the same lines, keep all.
+    rows += [(10, "http://one.example/", pages[0]), (11, "http://two.example/", teaser), (12, "http://two.example/2", teaser)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    for i in range(6):
+        assert found[i] == f"Weekly letter\n{stories[i]}\nYours truly\nNote {i}"
+    assert found[10].endswith("Follow our channel\nNote 0\nOur app\nRead us on the way.")
+    assert found[11] == found[12] == "Our app\nRead us on the way."
+
+
 def test_text_does_not_depend_on_where_the_sorted_pages_are_cut(spark):
     # Most pages of a host are the same, so whole parts have one text only.
     rows = [(i, f"http://h{i % 3}.example/{i:03}", _site_page(f"Brief {i}." if i > 84 else "Moved.")) for i in range(90)]
