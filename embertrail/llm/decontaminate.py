@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from embertrail.llm.texts import (
     ASCII_LOWER,
+    SMALL_SLICE_BYTES,
     WORD_BYTE,
     flat_bytes,
     row_ids,
@@ -29,7 +30,7 @@ from embertrail.sources.tables import read_table
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
-# Slots of the in-task filter on shingle hashes: 16 MB whatever the benchmark's
+# Slots of the in-task filter on shingle hashes, a bit each: 2 MB whatever the benchmark's
 # size.  It only thins out what is joined; the join decides.
 FILTER_SLOTS = 1 << 24
 
@@ -86,7 +87,7 @@ def item_windows(items: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             found, ids = Words(part.column("text")), part.column("item_id").to_pylist()
             hashes = {}
             for size in range(1, SHINGLE_WORDS + 1):
@@ -118,31 +119,34 @@ def item_windows(items: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _slot_filter(shingles: DataFrame) -> np.ndarray:
-    """Which slots hold any of the shingles; as large for every benchmark."""
+    """Which slots hold any of the shingles, eight to a byte; as large for every benchmark."""
     slots = shingles.select(F.pmod("shingle", F.lit(FILTER_SLOTS)).cast("int").alias("slot")).distinct()
     wanted = np.zeros(FILTER_SLOTS, dtype=bool)
     wanted[slots.toArrow().column("slot").to_numpy()] = True
-    return wanted
+    return np.packbits(wanted, bitorder="little")
 
 
 def _in_filter(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     # pmod of the signed value is the same as masking, as the slots are a power of two.
-    return np.flatnonzero(wanted[(hashes & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)])
+    slots = (hashes & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)
+    return np.flatnonzero(wanted[slots >> 3] & (1 << (slots & 7)))
+
+
+def _seen(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    """Counts of the shingles in the filter, some texts at a time."""
+    for part in slices(batches, limit=SMALL_SLICE_BYTES):
+        words = Words(part.column("text"))
+        for size in sizes:
+            _, hashes = words.shingles(size)
+            seen, count = np.unique(hashes[_in_filter(hashes, wanted)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(count)], ["shingle", "seen"])
 
 
 def _shingle_counts(docs: DataFrame, shingles: DataFrame, sizes: list[int]) -> DataFrame:
     """How often each of the shingles occurs in all documents; those that never do are left out."""
     wanted = docs.sparkSession.sparkContext.broadcast(_slot_filter(shingles))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            words = Words(part.column("text"))
-            for size in sizes:
-                _, hashes = words.shingles(size)
-                seen, count = np.unique(hashes[_in_filter(hashes, wanted.value)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(count)], ["shingle", "seen"])
-
-    found = docs.select("text").mapInArrow(scan, "shingle bigint, seen bigint")
+    found = docs.select("text").mapInArrow(lambda it: _seen(it, wanted.value, sizes), "shingle bigint, seen bigint")
     return found.groupBy("shingle").agg(F.sum("seen").alias("seen")).join(shingles, "shingle", "left_semi")
 
 
@@ -152,7 +156,7 @@ def _candidates(docs: DataFrame, prefixes: DataFrame, sizes: list[int], words: i
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = 0
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             found = Words(part.column("text"))
             places = []
             for size in sizes:

@@ -21,6 +21,7 @@ from embertrail.llm.components import connected_components
 from embertrail.llm.texts import (
     ASCII_LOWER,
     NOT_SPACE,
+    SMALL_SLICE_BYTES,
     flat_bytes,
     one_row_each,
     settle,
@@ -89,7 +90,7 @@ def with_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """Each row's doc_id, a hash of its exact text, and its fingerprint as a bigint."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             found = fingerprints(part.column("text"), words).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_hash"), pa.array(found)],

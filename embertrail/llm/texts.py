@@ -20,6 +20,9 @@ from embertrail.workspace import new_run_dir
 # Text bytes handled at once; a longer text is handled alone, still whole.
 SLICE_BYTES = 2 << 20
 
+# The same for scans whose arrays take dozens of bytes for each byte of text.
+SMALL_SLICE_BYTES = 1 << 18
+
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[ord("A") : ord("Z") + 1] += 32
 

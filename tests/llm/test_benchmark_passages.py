@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from embertrail.llm import decontaminate
 from tests.llm.rows import document_rows, documents, prose
 
@@ -59,3 +63,16 @@ def test_empty_tables(spark):
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     assert decontaminate.contamination(documents(spark, []), items).count() == 0
     assert decontaminate.drop_contaminated(documents(spark), items.limit(0)).count() == len(document_rows())
+
+
+def test_scans_of_many_texts_take_little_memory():
+    texts = pa.RecordBatch.from_pydict({"text": [prose(i, 400) for i in range(2000)]})
+    every = np.full(decontaminate.FILTER_SLOTS // 8, 255, np.uint8)
+    tracemalloc.start()
+    try:
+        counted = sum(sum(part.column("seen").to_pylist()) for part in decontaminate._seen(iter([texts]), every, [3]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert texts.nbytes > 4 << 20 and counted == 2000 * 398
+    assert peak < 32 << 20
